@@ -154,3 +154,157 @@ def reviews_gold_refresh(spark: SparkSession, tables_dir: str, output_dir: str |
     paths = refresh_review_tables(_bronze(spark, tables_dir), out)
     monthly = spark.read.parquet(paths["restaurant_monthly_stats"])
     return ratings.order_by_period(monthly)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return; the tables are
+# views named as stored. UTC days come from ``timezone('UTC', ts)``.
+
+CLEAN_REVIEWS_CTE = """
+clean AS (
+    SELECT id, user_id, message_id, reaction_type, created_at, restaurant_name
+    FROM reviews_bronze
+    WHERE id IS NOT NULL
+      AND user_id IS NOT NULL AND message_id IS NOT NULL
+      AND created_at IS NOT NULL AND restaurant_name IS NOT NULL
+      AND reaction_type IN ('neutral', 'like', 'dislike')
+)"""
+
+CURRENT_REVIEWS_CTE = CLEAN_REVIEWS_CTE + """,
+silver AS (
+    SELECT id, user_id, message_id, reaction_type, created_at, restaurant_name
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY id
+            ORDER BY created_at DESC, user_id DESC, message_id DESC, reaction_type DESC, restaurant_name DESC
+        ) AS rn
+        FROM clean
+    )
+    WHERE rn = 1
+),
+dated AS (
+    SELECT *, CAST(timezone('UTC', created_at) AS DATE) AS d FROM silver
+)"""
+
+_COUNTS_SQL = """
+    CAST(count_if(reaction_type = 'like') AS BIGINT) AS positive_reviews,
+    CAST(count_if(reaction_type = 'neutral') AS BIGINT) AS neutral_reviews,
+    CAST(count_if(reaction_type = 'dislike') AS BIGINT) AS negative_reviews,
+    CAST(count(reaction_type) AS BIGINT) AS total_reviews"""
+
+_SHARES_SQL = """,
+    round(CAST(positive_reviews AS DOUBLE) / total_reviews * 100, 3) AS positives_of_total,
+    round(CAST(neutral_reviews AS DOUBLE) / total_reviews * 100, 3) AS neutrals_of_total,
+    round(CAST(negative_reviews AS DOUBLE) / total_reviews * 100, 3) AS negatives_of_total"""
+
+REVIEWS_CLEAN_SQL = "WITH " + CLEAN_REVIEWS_CTE + "\nSELECT * FROM clean"
+
+REVIEWS_SILVER_SQL = "WITH " + CURRENT_REVIEWS_CTE + "\nSELECT * FROM silver"
+
+REVIEW_RULE_FAILURES_SQL = """
+SELECT rule, CAST(failed AS BIGINT) AS failed_rows, CAST(total AS BIGINT) AS total_rows FROM (
+    SELECT 'valid_id' AS rule, count_if(id IS NULL) AS failed, count(*) AS total FROM reviews_bronze
+    UNION ALL
+    SELECT 'valid_info',
+           count_if(user_id IS NULL OR message_id IS NULL OR created_at IS NULL OR restaurant_name IS NULL),
+           count(*)
+    FROM reviews_bronze
+    UNION ALL
+    SELECT 'valid_review',
+           count_if(reaction_type IS NULL OR reaction_type NOT IN ('neutral', 'like', 'dislike')),
+           count(*)
+    FROM reviews_bronze
+)"""
+
+REVIEWS_REJECTED_SQL = """
+SELECT * FROM (
+    SELECT id, user_id, message_id, reaction_type, created_at, restaurant_name,
+           list_filter([
+               CASE WHEN id IS NULL THEN 'valid_id' END,
+               CASE WHEN user_id IS NULL OR message_id IS NULL OR created_at IS NULL
+                         OR restaurant_name IS NULL THEN 'valid_info' END,
+               CASE WHEN reaction_type IS NULL OR reaction_type NOT IN ('neutral', 'like', 'dislike')
+                    THEN 'valid_review' END
+           ], lambda r: r IS NOT NULL) AS failed_rules
+    FROM reviews_bronze
+)
+WHERE len(failed_rules) > 0"""
+
+SUPERSEDED_REVIEWS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """
+SELECT c.*, s.created_at AS winner_created_at
+FROM clean c JOIN silver s ON c.id = s.id
+WHERE NOT (c.user_id = s.user_id AND c.message_id = s.message_id AND c.reaction_type = s.reaction_type
+           AND c.created_at = s.created_at AND c.restaurant_name = s.restaurant_name)"""
+
+REVIEW_VERSION_COUNTS_SQL = """
+SELECT id,
+       CAST(count(*) AS BIGINT) AS versions,
+       CAST(count(DISTINCT created_at) AS BIGINT) AS distinct_stamps,
+       min(created_at) AS first_created_at,
+       max(created_at) AS last_created_at,
+       CAST(count(DISTINCT reaction_type) AS BIGINT) AS distinct_reactions
+FROM reviews_bronze
+WHERE id IS NOT NULL
+GROUP BY id"""
+
+BRONZE_DUPLICATE_ROWS_SQL = """
+SELECT id, user_id, message_id, reaction_type, created_at, restaurant_name, CAST(count(*) AS BIGINT) AS copies
+FROM reviews_bronze
+GROUP BY id, user_id, message_id, reaction_type, created_at, restaurant_name
+HAVING count(*) > 1"""
+
+_PROFILED = [
+    ("reviews_bronze", "id", "bigint"), ("reviews_bronze", "user_id", "bigint"),
+    ("reviews_bronze", "message_id", "bigint"), ("reviews_bronze", "reaction_type", "string"),
+    ("reviews_bronze", "created_at", "timestamp"), ("reviews_bronze", "restaurant_name", "string"),
+    ("menus_bronze", "id", "bigint"), ("menus_bronze", "date", "date"), ("menus_bronze", "menu_raw", "string"),
+    ("menus_bronze", "restaurant_name", "string"), ("menus_bronze", "timestamp", "timestamp"),
+]
+
+BRONZE_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS data_type, "
+    f"CAST(count(*) AS BIGINT) AS row_count, CAST(count({c}) AS BIGINT) AS non_null FROM {t}"
+    for t, c, ty in _PROFILED
+)
+
+REVIEWS_GOLD_DETAIL_SQL = "WITH " + CURRENT_REVIEWS_CTE + """
+SELECT id, user_id, message_id, reaction_type, restaurant_name, created_at,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day
+FROM dated"""
+
+RESTAURANT_DAILY_STATS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """
+SELECT restaurant_name, d AS date,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,""" + _COUNTS_SQL + """
+FROM dated
+GROUP BY restaurant_name, d"""
+
+RESTAURANT_MONTHLY_STATS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
+counts AS (
+    SELECT restaurant_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,""" + _COUNTS_SQL + """
+    FROM dated GROUP BY ALL
+)
+SELECT *""" + _SHARES_SQL + """
+FROM counts ORDER BY year, month"""
+
+RESTAURANT_YEARLY_STATS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
+counts AS (
+    SELECT restaurant_name, CAST(year(d) AS INTEGER) AS year,""" + _COUNTS_SQL + """
+    FROM dated GROUP BY ALL
+)
+SELECT *""" + _SHARES_SQL + """
+FROM counts ORDER BY year"""
+
+TOTAL_MONTHLY_STATS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
+counts AS (
+    SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,""" + _COUNTS_SQL + """
+    FROM dated GROUP BY ALL
+)
+SELECT *""" + _SHARES_SQL + """
+FROM counts ORDER BY year, month"""
+
+TOTAL_YEARLY_STATS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
+counts AS (
+    SELECT CAST(year(d) AS INTEGER) AS year,""" + _COUNTS_SQL + """
+    FROM dated GROUP BY ALL
+)
+SELECT *""" + _SHARES_SQL + """
+FROM counts ORDER BY year"""
