@@ -1,0 +1,64 @@
+"""Tables that each micro-batch replaces whole, with a commit log naming the current version.
+
+Each version is written to a folder of its own and only then recorded in the commit log,
+so readers between batches always see complete tables. A batch whose epoch is already in
+the log is skipped, which makes a replayed batch a no-op; a batch interrupted before its
+commit is redone into a fresh folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lunchlens.sources.tables import read_parquet
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("epoch", T.LongType()),
+    ]
+)
+
+
+class VersionedTables:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.commits = f"{self.root}/commits"
+
+    def _log(self, spark: SparkSession) -> DataFrame:
+        return read_parquet(spark, self.commits, COMMIT_SCHEMA)
+
+    def is_committed(self, spark: SparkSession, epoch: int) -> bool:
+        return self._log(spark).where(F.col("epoch") == epoch).limit(1).count() > 0
+
+    def current_paths(self, spark: SparkSession) -> dict[str, str]:
+        """Table name -> folder of its newest committed version."""
+        newest = self._log(spark).groupBy("name").agg(F.max(F.struct("epoch", "path")).alias("v"))
+        return {row["name"]: row["v"]["path"] for row in newest.collect()}
+
+    def write(self, spark: SparkSession, epoch: int, frames: dict[str, DataFrame]) -> None:
+        """Store one new version of each table, then record them in the commit log."""
+        entries = []
+        for name, df in frames.items():
+            path = f"{self.root}/{name}/v{epoch:012d}-{uuid.uuid4().hex[:8]}"
+            df.write.mode("errorifexists").parquet(path)
+            entries.append((name, path, epoch))
+        (
+            spark.createDataFrame(entries, COMMIT_SCHEMA)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch")
+            .parquet(self.commits)
+        )
+
+    def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+        """The newest committed version of ``name``; empty before the first commit."""
+        path = self.current_paths(spark).get(name)
+        if path is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
