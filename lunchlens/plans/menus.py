@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lunchlens.functions.text import array_to_string, clean_words, display_label
+from lunchlens.functions.text import DOMAIN_STOP_WORDS, array_to_string, clean_words, display_label, is_blank
 from lunchlens.operators import menus as M
+from lunchlens.operators.analysis import analyze_text, lexicon_analyzer_factory
 from lunchlens.operators import words as W
 from lunchlens.operators.tokens import menu_words, tokenized_menus as tokenize_menus, with_menu_clean, with_tokens
 from lunchlens.sources.schemas import MENU_COLUMNS
@@ -342,3 +343,41 @@ SELECT restaurant_name, word, frequency, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 50"""
 
 MENU_WORD_CLOUD_SQL = TOP_WORDS_PER_RESTAURANT_SQL
+
+
+# Model-based variants: the word lists come from a caller-supplied analyser run on the
+# executors (see ``operators.analysis``) instead of the lexicon joins.
+
+
+def analyzed_menus(menus: DataFrame, make_analyzer, domain_words=None) -> DataFrame:
+    """Complete menus with ``lemmas``: the analyser's words for the normalized text.
+
+    Blank results and the domain stop words are removed after the analyser, as in the
+    lexicon pipeline.
+    """
+    domain = list(domain_words or DOMAIN_STOP_WORDS)
+    cleaned = with_menu_clean(M.complete_menus(menus))
+    analyzed = analyze_text(cleaned, "menu_clean", make_analyzer, "lemmas")
+    kept = F.filter("lemmas", lambda w: ~is_blank(w) & ~w.isin(*domain))
+    return analyzed.select(*MENU_COLUMNS, kept.alias("lemmas"))
+
+
+def _default_analyzer(spark: SparkSession, tables_dir: str):
+    lexicon, stops = _lookups(spark, tables_dir)
+    return lexicon_analyzer_factory(spark, lexicon, stops)
+
+
+def menu_text_analysis(spark: SparkSession, tables_dir: str, make_analyzer=None) -> DataFrame:
+    """Ordered base-form words of each usable, complete menu version from a language model.
+
+    Without ``make_analyzer`` a lexicon-backed stand-in model is used.
+    """
+    factory = make_analyzer or _default_analyzer(spark, tables_dir)
+    return analyzed_menus(read_table(spark, tables_dir, "menus_bronze"), factory)
+
+
+def model_word_frequencies(spark: SparkSession, tables_dir: str, make_analyzer=None, k: int = TOP_WORDS) -> DataFrame:
+    """Top ``k`` words per restaurant, counted over the model's word lists."""
+    analyzed = menu_text_analysis(spark, tables_dir, make_analyzer)
+    words = analyzed.select("restaurant_name", F.explode("lemmas").alias("word"))
+    return W.top_words(W.word_frequencies(words), k=k)
