@@ -1,0 +1,19 @@
+"""Partition sizing helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when they arrive in fewer splits than cores.
+
+    A small table stored as one Parquet row group is read by a single task; per-row work
+    that is heavy on CPU (regular expressions, pair generation) then runs on one core.
+    Inputs that already arrive in at least as many splits as cores are left untouched,
+    so large tables pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

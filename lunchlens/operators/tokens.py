@@ -25,8 +25,9 @@ from lunchlens.functions.text import (
     tokenize,
 )
 
-MENU_KEY = ["id", "date", "restaurant_name", "timestamp"]
-TEXT_HASHES = ["_text_xx", "_text_mm"]
+# A 96-bit key per distinct menu row: a 64-bit and a 32-bit hash of all its columns.
+# Exact copies share it, and a clash between different rows is vanishingly unlikely.
+ROW_KEY = ["_row_xx", "_row_mm"]
 
 
 def with_menu_clean(menus: DataFrame) -> DataFrame:
@@ -49,37 +50,45 @@ def menu_words(
 
     ``content`` is TRUE for tokens that are neither stop words nor all digits, ``known``
     when the lexicon has a lemma for the token, and ``word`` is the final base form, or
-    NULL where the token is dropped. Without ``keep_empty`` only rows with a word remain;
-    with it every menu keeps at least one row (a NULL token when it has none), so groups
-    with no words still appear in aggregates.
+    NULL where the token is dropped. Without ``keep_empty`` only rows with a word remain,
+    and stop words and numbers are dropped before the lexicon join so that it sees fewer
+    rows; with it every menu keeps at least one row (a NULL token when it has none), so
+    groups without words still appear in aggregates.
     """
     tokens = tokenize(normalize_menu_text(F.col("menu_raw")))
     explode = F.posexplode_outer(tokens) if keep_empty else F.posexplode(tokens)
     rows = menus.select(*keep, explode.alias("pos", "token"))
-
-    stops = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("_stop"))
+    token = F.col("token")
     lemmas = lexicon.where(F.col("lemma").isNotNull()).select(
         F.col("surface").alias("token"), F.col("lemma").alias("_lemma")
     )
-    rows = rows.join(stops, "token", "left").join(lemmas, "token", "left")
 
-    token = F.col("token")
-    content = token.isNotNull() & F.col("_stop").isNull() & ~is_digits(token)
-    base = F.when(content, F.coalesce(F.lower(F.col("_lemma")), token))
+    if keep_empty:
+        stops = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("_stop"))
+        rows = rows.join(stops, "token", "left")
+        content = token.isNotNull() & F.col("_stop").isNull() & ~is_digits(token)
+        rows = rows.select(*keep, "pos", "token", F.coalesce(content, F.lit(False)).alias("content"))
+    else:
+        rows = rows.join(stop_words.select(F.col("word").alias("token")), "token", "left_anti")
+        rows = rows.where(~is_digits(token)).select(*keep, "pos", "token", F.lit(True).alias("content"))
+
+    rows = rows.join(lemmas, "token", "left")
+    base = F.when(F.col("content"), F.coalesce(F.lower(F.col("_lemma")), token))
+    rows = rows.select(
+        *keep, "pos", "token", "content", (F.col("content") & F.col("_lemma").isNotNull()).alias("known"), base.alias("_base")
+    )
+    base = F.col("_base")
     word = F.when(~is_blank(base) & ~base.isin(*domain_words), base)
-    out = rows.select(
-        *keep,
-        "pos",
-        "token",
-        F.coalesce(content, F.lit(False)).alias("content"),
-        (content & F.col("_lemma").isNotNull()).alias("known"),
-        word.alias("word"),
+    if keep_empty:
+        return rows.select(*keep, "pos", "token", "content", "known", word.alias("word"))
+    return rows.where(~is_blank(base) & ~base.isin(*domain_words)).select(
+        *keep, "pos", "token", "content", "known", base.alias("word")
     )
-    return out if keep_empty else out.where(F.col("word").isNotNull())
 
 
-def _with_text_hashes(menus: DataFrame) -> DataFrame:
-    return menus.withColumn(TEXT_HASHES[0], F.xxhash64("menu_raw")).withColumn(TEXT_HASHES[1], F.hash("menu_raw"))
+def _with_row_key(menus: DataFrame) -> DataFrame:
+    cols = [F.col(c) for c in menus.columns]
+    return menus.withColumn(ROW_KEY[0], F.xxhash64(*cols)).withColumn(ROW_KEY[1], F.hash(*cols))
 
 
 def tokenized_menus(
@@ -91,17 +100,15 @@ def tokenized_menus(
 ) -> DataFrame:
     """Each menu row (copies kept) with its ordered list of base-form words.
 
-    Word rows are regrouped per distinct menu version: exact copies share a key, so the
-    map-side ``collect_set`` of ``(pos, word)`` collapses them before the shuffle and a
-    menu copied many times costs no more than one copy. The lists are then joined back to
-    every row.
+    Word rows are regrouped per distinct menu row, identified by a hash key of all its
+    columns: exact copies share the key, so the map-side ``collect_set`` of ``(pos, word)``
+    collapses them before the shuffle and a menu copied many times costs no more than one
+    copy. Only the key and the words travel; the lists are then joined back to every row
+    on the two key columns.
     """
-    key = [*MENU_KEY, *TEXT_HASHES]
-    keyed = _with_text_hashes(menus)
-    words = menu_words(keyed, lexicon, stop_words, keep=key, domain_words=domain_words)
-    lists = words.groupBy(*key).agg(F.collect_set(F.struct("pos", "word")).alias("_words"))
-    lists = lists.select(*[F.col(k).alias(f"_k{k}") for k in key], "_words")
-    cond = [keyed[k].eqNullSafe(lists[f"_k{k}"]) for k in key]
-    joined = keyed.join(lists, cond, "left")
+    keyed = _with_row_key(menus)
+    words = menu_words(keyed, lexicon, stop_words, keep=ROW_KEY, domain_words=domain_words)
+    lists = words.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("pos", "word")).alias("_words"))
+    joined = keyed.join(lists, ROW_KEY, "left")
     ordered = F.transform(F.array_sort(F.col("_words")), lambda x: x["word"])
     return joined.select(*menus.columns, F.coalesce(ordered, F.array().cast("array<string>")).alias(name))

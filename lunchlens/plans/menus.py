@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lunchlens.functions.text import DOMAIN_STOP_WORDS, array_to_string, clean_words, display_label, is_blank
 from lunchlens.operators import menus as M
 from lunchlens.operators.analysis import analyze_text, lexicon_analyzer_factory
+from lunchlens.operators.partitioning import spread
 from lunchlens.operators import words as W
 from lunchlens.operators.tokens import menu_words, tokenized_menus as tokenize_menus, with_menu_clean, with_tokens
 from lunchlens.sources.schemas import MENU_COLUMNS
@@ -28,7 +29,7 @@ CLOUD_MAX_WORDS = 200
 
 
 def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.complete_menus(read_table(spark, tables_dir, "menus_bronze"))
+    return spread(M.complete_menus(read_table(spark, tables_dir, "menus_bronze")))
 
 
 def _lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
