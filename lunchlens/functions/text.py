@@ -95,3 +95,32 @@ def is_usable_menu(text: Column, markers: list[str] = NO_MENU_MARKERS) -> Column
     for marker in markers:
         cond = cond & ~text.contains(marker)
     return cond
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Case-sensitive SQL ``LIKE``: ``%`` and ``_`` are wildcards, anything else is literal."""
+    return text.like(pattern)
+
+
+# Array forms of the token filters, for word lists held in an array column. They keep
+# order and repeats. The word-statistics jobs apply the same rules to exploded tokens,
+# where the stop list and lexicon can be tables of any size.
+
+
+def drop_stop_words(tokens: Column, words: list[str]) -> Column:
+    """Remove tokens equal to one of ``words`` (exact comparison)."""
+    return F.filter(tokens, lambda t: ~t.isin(*words))
+
+
+def drop_non_words(tokens: Column) -> Column:
+    """Remove blank tokens and tokens made only of digits."""
+    return F.filter(tokens, lambda t: ~is_blank(t) & ~is_digits(t))
+
+
+def drop_blank_tokens(tokens: Column) -> Column:
+    return F.filter(tokens, lambda t: ~is_blank(t))
+
+
+def drop_domain_words(tokens: Column, words: list[str] = DOMAIN_STOP_WORDS) -> Column:
+    """Remove the domain stop words; unlike ``array_except`` repeats of other words stay."""
+    return F.filter(tokens, lambda t: ~t.isin(*words))

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lunchlens.functions.text import DOMAIN_STOP_WORDS, array_to_string, clean_words, display_label, is_blank
+from lunchlens.functions.text import (
+    DOMAIN_STOP_WORDS,
+    array_to_string,
+    clean_words,
+    display_label,
+    drop_blank_tokens,
+    drop_domain_words,
+)
 from lunchlens.operators import menus as M
 from lunchlens.operators.analysis import analyze_text, lexicon_analyzer_factory
 from lunchlens.operators.partitioning import spread
@@ -359,7 +366,7 @@ def analyzed_menus(menus: DataFrame, make_analyzer, domain_words=None) -> DataFr
     domain = list(domain_words or DOMAIN_STOP_WORDS)
     cleaned = with_menu_clean(M.complete_menus(menus))
     analyzed = analyze_text(cleaned, "menu_clean", make_analyzer, "lemmas")
-    kept = F.filter("lemmas", lambda w: ~is_blank(w) & ~w.isin(*domain))
+    kept = drop_domain_words(drop_blank_tokens(F.col("lemmas")), domain)
     return analyzed.select(*MENU_COLUMNS, kept.alias("lemmas"))
 
 

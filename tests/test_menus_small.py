@@ -88,3 +88,15 @@ def test_scalar_text_cases(spark):
     assert tokens("(unclosed note") == ["unclosed", "note"]
     assert _one(spark, clean_words(F.lit("kala-keitto, , (L) !! 12"))) == ["kalakeitto", "L", "12"]
     assert _one(spark, display_label(F.lit("oLD mill"), "Ravintola ")) == "Ravintola Old mill"
+
+
+def test_array_token_filters_keep_order_and_repeats(spark):
+    from lunchlens.functions.text import drop_blank_tokens, drop_domain_words, drop_non_words, drop_stop_words, matches
+
+    tokens = F.array(*[F.lit(t) for t in ["sulo", "ja", "kala", "12", " ", "kala", "burger", "١٢"]])
+    assert _one(spark, drop_stop_words(tokens, ["ja"])) == ["sulo", "kala", "12", " ", "kala", "burger", "١٢"]
+    assert _one(spark, drop_non_words(tokens)) == ["sulo", "ja", "kala", "kala", "burger"]
+    assert _one(spark, drop_blank_tokens(tokens)) == ["sulo", "ja", "kala", "12", "kala", "burger", "١٢"]
+    assert _one(spark, drop_domain_words(tokens)) == ["ja", "kala", "12", " ", "kala", "١٢"]
+    assert _one(spark, matches(F.lit("dislike"), "like")) is False
+    assert _one(spark, matches(F.lit("a SULJETTU b"), "%SULJETTU%")) is True
