@@ -160,19 +160,20 @@ def word_rows_of_lists(tokenized: DataFrame, tokens: str = "menus_tokenized") ->
 
 
 def build_menu_word_cloud(menus: DataFrame, lexicon: DataFrame, stop_words: DataFrame, output_dir: str) -> dict[str, str]:
-    """Whole menu text job; stores the word lists, vocabulary size, cloud weights and top words.
+    """Whole menu text job; stores word lists, frequencies, vocabulary size, cloud weights, top words.
 
-    The word lists are written once; every statistic then reads them instead of redoing the
-    text cleaning and lexicon joins. Returns table name -> path.
+    The word lists and the frequencies are each written once and read back, so the text
+    cleaning and lexicon joins run once and every statistic starts from stored counts.
+    Returns table name -> path.
     """
-    paths = {
-        name: f"{output_dir}/{name}"
-        for name in ("tokenized_menus", "vocabulary_size", "word_cloud_weights", "top_words_per_restaurant")
-    }
-    tokenized = store_and_reload(tokenize_menus(M.complete_menus(menus), lexicon, stop_words), paths["tokenized_menus"])
-    words = word_rows_of_lists(tokenized)
-    refresh_table(W.vocabulary_size(words), paths["vocabulary_size"])
-    freq = W.word_frequencies(words)
+    names = (
+        "tokenized_menus", "menu_word_frequencies", "vocabulary_size", "word_cloud_weights", "top_words_per_restaurant"
+    )
+    paths = {name: f"{output_dir}/{name}" for name in names}
+    complete = spread(M.complete_menus(menus))
+    tokenized = store_and_reload(tokenize_menus(complete, lexicon, stop_words), paths["tokenized_menus"])
+    freq = store_and_reload(W.word_frequencies(word_rows_of_lists(tokenized)), paths["menu_word_frequencies"])
+    refresh_table(W.vocabulary_size(freq), paths["vocabulary_size"])
     refresh_table(W.cloud_weights(freq, max_words=CLOUD_MAX_WORDS), paths["word_cloud_weights"])
     refresh_table(W.top_words(freq, k=TOP_WORDS), paths["top_words_per_restaurant"])
     return paths
