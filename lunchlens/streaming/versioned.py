@@ -36,10 +36,14 @@ class VersionedTables:
     def is_committed(self, spark: SparkSession, epoch: int) -> bool:
         return self._log(spark).where(F.col("epoch") == epoch).limit(1).count() > 0
 
+    def current_versions(self, spark: SparkSession) -> dict[str, tuple[int, str]]:
+        """Table name -> (epoch, folder) of its newest committed version."""
+        newest = self._log(spark).groupBy("name").agg(F.max(F.struct("epoch", "path")).alias("v"))
+        return {row["name"]: (row["v"]["epoch"], row["v"]["path"]) for row in newest.collect()}
+
     def current_paths(self, spark: SparkSession) -> dict[str, str]:
         """Table name -> folder of its newest committed version."""
-        newest = self._log(spark).groupBy("name").agg(F.max(F.struct("epoch", "path")).alias("v"))
-        return {row["name"]: row["v"]["path"] for row in newest.collect()}
+        return {name: path for name, (_, path) in self.current_versions(spark).items()}
 
     def write(self, spark: SparkSession, epoch: int, frames: dict[str, DataFrame]) -> None:
         """Store one new version of each table, then record them in the commit log."""
