@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lunchlens.sources.storage import new_run_id
-from lunchlens.sources.tables import read_parquet
+from lunchlens.sources.tables import ensure_folder, read_parquet
 
 RUN_COLUMN = "copy_run"
 
@@ -26,20 +26,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def ensure_history(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty history folder at ``path`` unless one exists."""
-    if _exists(spark, path, schema):
-        return
     with_run = T.StructType([*schema.fields, T.StructField(RUN_COLUMN, T.StringType())])
-    spark.createDataFrame([], with_run).write.mode("append").partitionBy(RUN_COLUMN).parquet(path)
-
-
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path)
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return False
-        raise
+    ensure_folder(spark, path, with_run, [RUN_COLUMN])
 
 
 def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -34,6 +34,18 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
         return spark.createDataFrame([], schema)
 
 
+def ensure_folder(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> None:
+    """Make sure a Parquet folder exists at ``path`` without changing its rows.
+
+    Appending zero rows creates the folder when absent and adds nothing when present,
+    so no existence check (and no failing read) is needed.
+    """
+    writer = spark.createDataFrame([], schema).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL under a caller-chosen name."""
     df.createOrReplaceTempView(name)

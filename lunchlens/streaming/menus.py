@@ -29,9 +29,13 @@ FREQUENCY_SCHEMA = T.StructType(
 class StoreCounts:
     def __init__(self, root: str):
         self.tables = VersionedTables(root)
+        self._ready = False
 
     def __call__(self, counts: DataFrame, epoch: int) -> None:
         spark = counts.sparkSession
+        if not self._ready:
+            self.tables.ensure(spark)
+            self._ready = True
         if not self.tables.is_committed(spark, epoch):
             self.tables.write(spark, epoch, {"menu_word_frequencies": counts})
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lunchlens.sources.tables import read_parquet
+from lunchlens.sources.tables import ensure_folder, read_parquet
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -30,6 +30,10 @@ class VersionedTables:
         self.root = root.rstrip("/")
         self.commits = f"{self.root}/commits"
 
+    def ensure(self, spark: SparkSession) -> None:
+        """Create the (empty) commit log unless it exists."""
+        ensure_folder(spark, self.commits, COMMIT_SCHEMA, ["epoch"])
+
     def _log(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, self.commits, COMMIT_SCHEMA)
 
