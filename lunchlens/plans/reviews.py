@@ -8,7 +8,6 @@ version leaves the older valid one current. Statistics read the current state on
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lunchlens.functions.quality import review_rules
 from lunchlens.operators import ratings
