@@ -100,15 +100,3 @@ WHERE NOT EXISTS (
 SNAPSHOT_REACTIONS_SOURCE_SQL = "SELECT * FROM user_reactions"
 
 SNAPSHOT_MENUS_SOURCE_SQL = "SELECT * FROM menus"
-
-INGEST_REVIEWS_SQL = "SELECT * FROM reviews_bronze UNION ALL " + NEW_REVIEW_VERSIONS_SQL
-
-INGEST_MENUS_SQL = "SELECT * FROM menus_bronze UNION ALL " + NEW_MENU_VERSIONS_SQL
-
-INGEST_REVIEWS_RERUN_SQL = INGEST_REVIEWS_SQL + """
-UNION ALL
-SELECT * FROM user_reactions WHERE id IS NULL OR created_at IS NULL"""
-
-INGEST_MENUS_RERUN_SQL = INGEST_MENUS_SQL + """
-UNION ALL
-SELECT * FROM menus WHERE id IS NULL OR timestamp IS NULL"""
