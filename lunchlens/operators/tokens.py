@@ -8,8 +8,8 @@ The lexicon and stop-word lookups are equi-joins on the exploded tokens. Spark b
 a side only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
 otherwise shuffles both sides on the token, so a lexicon of any size works. Word
 statistics aggregate the exploded rows directly; only jobs that need each menu's list
-regroup them, keyed by the menu's columns and a hash of its text so that the text itself
-never travels with each token.
+regroup them, keyed by a hash of the whole menu row so that the text itself never
+travels with each token.
 """
 
 from __future__ import annotations
