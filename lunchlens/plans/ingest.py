@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lunchlens.sources.history import conform, copy_new_versions, new_versions, read_history
+from lunchlens.sources.jdbc import key_bounds, read_jdbc
 from lunchlens.sources.schemas import MENU_SCHEMA, REVIEW_SCHEMA
 from lunchlens.sources.storage import new_run_dir
 from lunchlens.sources.tables import read_table, store_and_reload
@@ -66,6 +67,37 @@ def extract_snapshot(source: DataFrame, schema, path: str) -> DataFrame:
     return store_and_reload(conform(source, schema), path)
 
 
+def extract_jdbc_table(
+    spark: SparkSession,
+    schema,
+    path: str,
+    partition_column: str = "id",
+    num_partitions: int | None = None,
+    **connection,
+) -> DataFrame:
+    """Extract a database table to ``path`` with parallel range reads on ``partition_column``.
+
+    The database computes the column's bounds first; the read is then split into
+    ``num_partitions`` ranges (default: the cluster's parallelism) that run as separate
+    tasks. ``connection`` takes ``url``, ``table``, ``user``, ``password`` and ``driver``.
+    """
+    lo, hi = key_bounds(spark, partition_column, **connection)
+    if lo is None:
+        source = read_jdbc(spark, schema, **connection)
+    else:
+        parts = num_partitions or spark.sparkContext.defaultParallelism
+        source = read_jdbc(
+            spark,
+            schema,
+            partition_column=partition_column,
+            lower_bound=lo,
+            upper_bound=hi,
+            num_partitions=parts,
+            **connection,
+        )
+    return extract_snapshot(source, schema, path)
+
+
 def snapshot_reactions_source(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or new_run_dir(spark, "snapshot_reactions")
     return extract_snapshot(read_table(spark, tables_dir, "user_reactions"), REVIEW_SCHEMA, f"{out}/user_reactions")
