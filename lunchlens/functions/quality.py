@@ -33,6 +33,7 @@ def passes(rule: Column) -> Column:
 
 
 def passes_all(rules: dict[str, Column]) -> Column:
+    """TRUE only when every rule is TRUE."""
     out = F.lit(True)
     for rule in rules.values():
         out = out & passes(rule)

@@ -33,4 +33,5 @@ def percent(part: Column, total: Column, scale: int = 3) -> Column:
 
 
 def reaction_shares(total: str = "total_reviews") -> list[Column]:
+    """The three share columns computed from the count columns."""
     return [percent(F.col(count), F.col(total)).alias(share) for count, share in SHARE_NAMES.items()]

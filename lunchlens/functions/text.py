@@ -55,6 +55,7 @@ def tokenize(text: Column) -> Column:
 
 
 def is_digits(token: Column) -> Column:
+    """Made only of (Unicode) decimal digits."""
     return token.rlike(DIGITS_ONLY_PATTERN)
 
 
@@ -118,6 +119,7 @@ def drop_non_words(tokens: Column) -> Column:
 
 
 def drop_blank_tokens(tokens: Column) -> Column:
+    """Remove empty and whitespace-only tokens."""
     return F.filter(tokens, lambda t: ~is_blank(t))
 
 

@@ -20,6 +20,7 @@ def drop_incomplete(menus: DataFrame) -> DataFrame:
 
 
 def complete_menus(menus: DataFrame, markers: list[str] = NO_MENU_MARKERS) -> DataFrame:
+    """Usable menu versions with no NULL in any column."""
     return drop_incomplete(usable_menus(menus, markers))
 
 

@@ -45,21 +45,25 @@ def _with_period(current: DataFrame) -> DataFrame:
 
 
 def restaurant_monthly(current: DataFrame) -> DataFrame:
+    """Counts and shares per restaurant, year and month (UTC)."""
     stats = rating_stats(_with_period(current), [F.col("restaurant_name"), F.col("year"), F.col("month")], True)
     return stats.select("restaurant_name", "year", "month", *COUNT_COLUMNS, *SHARE_COLUMNS)
 
 
 def restaurant_yearly(current: DataFrame) -> DataFrame:
+    """Counts and shares per restaurant and year (UTC)."""
     stats = rating_stats(_with_period(current), [F.col("restaurant_name"), F.col("year")], True)
     return stats.select("restaurant_name", "year", *COUNT_COLUMNS, *SHARE_COLUMNS)
 
 
 def total_monthly(current: DataFrame) -> DataFrame:
+    """Counts and shares per year and month over all restaurants."""
     stats = rating_stats(_with_period(current), [F.col("year"), F.col("month")], True)
     return stats.select("year", "month", *COUNT_COLUMNS, *SHARE_COLUMNS)
 
 
 def total_yearly(current: DataFrame) -> DataFrame:
+    """Counts and shares per year over all restaurants."""
     stats = rating_stats(_with_period(current), [F.col("year")], True)
     return stats.select("year", *COUNT_COLUMNS, *SHARE_COLUMNS)
 

@@ -31,10 +31,12 @@ ROW_KEY = ["_row_xx", "_row_mm"]
 
 
 def with_menu_clean(menus: DataFrame) -> DataFrame:
+    """Add ``menu_clean``, the normalized menu text."""
     return menus.withColumn("menu_clean", normalize_menu_text(F.col("menu_raw")))
 
 
 def with_tokens(menus: DataFrame, name: str = "tokens") -> DataFrame:
+    """Add the ordered words of the normalized menu text."""
     return menus.withColumn(name, tokenize(normalize_menu_text(F.col("menu_raw"))))
 
 

@@ -59,6 +59,7 @@ def restaurant_vocabulary(words_all: DataFrame, group: str = "restaurant_name")
 
 
 def restaurant_vocabulary_estimate(words_all: DataFrame, group: str = "restaurant_name", rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct words per group."""
     return words_all.groupBy(group).agg(F.approx_count_distinct("word", rsd).alias("distinct_words_estimate"))
 
 

@@ -30,10 +30,12 @@ def copy_menus(spark: SparkSession, source: DataFrame, history_path: str, run_id
 
 
 def reviews_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """All stored versions of the review history at ``history_path``."""
     return read_history(spark, history_path, REVIEW_SCHEMA)
 
 
 def menus_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """All stored versions of the menu history at ``history_path``."""
     return read_history(spark, history_path, MENU_SCHEMA)
 
 
@@ -55,6 +57,7 @@ def new_review_versions_null_safe(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def new_menu_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source menu rows the menu history lacks: what one copy run appends."""
     return new_versions(read_table(spark, tables_dir, "menus"), read_table(spark, tables_dir, "menus_bronze"), MENU_VERSION_KEY)
 
 
@@ -99,11 +102,13 @@ def extract_jdbc_table(
 
 
 def snapshot_reactions_source(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract the reaction source table to a folder in its declared schema."""
     out = output_dir or new_run_dir(spark, "snapshot_reactions")
     return extract_snapshot(read_table(spark, tables_dir, "user_reactions"), REVIEW_SCHEMA, f"{out}/user_reactions")
 
 
 def snapshot_menus_source(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract the menu source table to a folder in its declared schema."""
     out = output_dir or new_run_dir(spark, "snapshot_menus")
     return extract_snapshot(read_table(spark, tables_dir, "menus"), MENU_SCHEMA, f"{out}/menus")
 

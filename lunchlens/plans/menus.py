@@ -53,35 +53,43 @@ def _frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def usable_menus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored menu versions holding a real menu (no placeholder), every version kept."""
     return M.usable_menus(read_table(spark, tables_dir, "menus_bronze"))
 
 
 def complete_menus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable menu versions with no NULL in any column."""
     return _complete(spark, tables_dir)
 
 
 def menus_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per menu id, the newest complete, usable version."""
     return M.latest_menus(_complete(spark, tables_dir))
 
 
 def normalized_menu_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete menus with ``menu_clean``: links and notes removed, letters and digits only, lower case."""
     return with_menu_clean(_complete(spark, tables_dir))
 
 
 def menu_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete menus with ``tokens``: the ordered words of the cleaned text."""
     return with_tokens(_complete(spark, tables_dir))
 
 
 def tokenized_menus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete menus with ``menus_tokenized``: their ordered base-form content words."""
     lexicon, stops = _lookups(spark, tables_dir)
     return tokenize_menus(_complete(spark, tables_dir), lexicon, stops)
 
 
 def clean_word_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete menus with ``words``: whitespace-separated pieces stripped to letters and digits."""
     return _complete(spark, tables_dir).withColumn("words", clean_words(F.col("menu_raw")))
 
 
 def menu_tokens_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tokenized menu version with its word list as one comma-separated string."""
     tokenized = tokenized_menus(spark, tables_dir)
     return tokenized.select(
         *MENU_COLUMNS, array_to_string(F.col("menus_tokenized")).alias("tokens_csv")
@@ -89,6 +97,7 @@ def menu_tokens_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restaurant_display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cloud and chart titles per restaurant."""
     names = _complete(spark, tables_dir).select("restaurant_name").distinct()
     name = F.col("restaurant_name")
     return names.select(
@@ -99,15 +108,18 @@ def restaurant_display_labels(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant: content tokens, those the lexicon knows, and their ratio."""
     words = _words(spark, tables_dir, _complete(spark, tables_dir), ["restaurant_name"], keep_empty=True)
     return W.lexicon_coverage(words)
 
 
 def menu_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each word per restaurant over all complete menu versions."""
     return _frequencies(spark, tables_dir)
 
 
 def top_words_per_restaurant(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -> DataFrame:
+    """The ``k`` most frequent words per restaurant with counts and ranks."""
     return W.top_words(_frequencies(spark, tables_dir), k=k)
 
 
@@ -123,32 +135,39 @@ def top_words_approx(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -
 
 
 def word_cloud_weights(spark: SparkSession, tables_dir: str, max_words: int = CLOUD_MAX_WORDS) -> DataFrame:
+    """Up to ``max_words`` top words per restaurant, weighted by frequency / highest frequency."""
     return W.cloud_weights(_frequencies(spark, tables_dir), max_words=max_words)
 
 
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct words over all complete menu versions."""
     return W.vocabulary_size(_words(spark, tables_dir, _complete(spark, tables_dir), []))
 
 
 def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct words."""
     return W.vocabulary_size_estimate(_words(spark, tables_dir, _complete(spark, tables_dir), []))
 
 
 def restaurant_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant: distinct words and word occurrences (0 and 0 without words)."""
     words = _words(spark, tables_dir, _complete(spark, tables_dir), ["restaurant_name"], keep_empty=True)
     return W.restaurant_vocabulary(words)
 
 
 def restaurant_vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant: HyperLogLog++ estimate of its distinct words."""
     words = _words(spark, tables_dir, _complete(spark, tables_dir), ["restaurant_name"], keep_empty=True)
     return W.restaurant_vocabulary_estimate(words)
 
 
 def restaurant_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant: all its words in menu order as one text, for word-cloud tools."""
     return W.group_corpus(tokenized_menus(spark, tables_dir))
 
 
 def top_words_latest_menus(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -> DataFrame:
+    """Top words per restaurant counting only each menu's latest complete version."""
     latest = M.latest_menus(_complete(spark, tables_dir))
     freq = W.word_frequencies(_words(spark, tables_dir, latest, ["restaurant_name"]))
     return W.top_words(freq, k=k)

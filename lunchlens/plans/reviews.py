@@ -46,6 +46,7 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reviews_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows passing the three review rules, repeats kept."""
     return clean_reviews(_bronze(spark, tables_dir))
 
 
@@ -66,6 +67,7 @@ def reviews_rejected(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def reviews_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest valid version per review id."""
     return _silver(spark, tables_dir)
 
 
@@ -79,45 +81,55 @@ def apply_review_deletes(spark: SparkSession, tables_dir: str, delete_when: Colu
 
 
 def superseded_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid versions that lost to a newer version of their review, with the winner's stamp."""
     clean = clean_reviews(_bronze(spark, tables_dir))
     return superseded_rows(clean, current_reviews(clean), ["id"], "created_at")
 
 
 def review_version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review id: stored versions, distinct stamps, first and last stamp, distinct reactions."""
     return version_counts(_bronze(spark, tables_dir))
 
 
 def bronze_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows stored more than once, with their number of copies."""
     return duplicate_rows(_bronze(spark, tables_dir))
 
 
 def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, row count and non-NULL count of every column of both histories."""
     reviews = profile_columns(_bronze(spark, tables_dir), "reviews_bronze")
     menus = profile_columns(read_table(spark, tables_dir, "menus_bronze"), "menus_bronze")
     return reviews.unionByName(menus)
 
 
 def reviews_gold_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current reviews with the UTC year, month and day of their time."""
     return ratings.gold_detail(_silver(spark, tables_dir))
 
 
 def restaurant_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reaction counts per restaurant and UTC day over the current reviews."""
     return ratings.restaurant_daily(_silver(spark, tables_dir))
 
 
 def restaurant_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reaction counts and shares per restaurant and month, ordered by year and month."""
     return ratings.order_by_period(ratings.restaurant_monthly(_silver(spark, tables_dir)))
 
 
 def restaurant_yearly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reaction counts and shares per restaurant and year, ordered by year."""
     return ratings.order_by_period(ratings.restaurant_yearly(_silver(spark, tables_dir)))
 
 
 def total_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reaction counts and shares per month over all restaurants, ordered by year and month."""
     return ratings.order_by_period(ratings.total_monthly(_silver(spark, tables_dir)))
 
 
 def total_yearly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reaction counts and shares per year over all restaurants, ordered by year."""
     return ratings.order_by_period(ratings.total_yearly(_silver(spark, tables_dir)))
 
 

@@ -14,6 +14,7 @@ POSTGRES_DRIVER = "org.postgresql.Driver"
 
 
 def jdbc_url(host: str, port: int | str, database: str, subprotocol: str = "postgresql") -> str:
+    """JDBC URL of a database from its host, port and name."""
     return f"jdbc:{subprotocol}://{host}:{port}/{database}"
 
 

@@ -14,6 +14,7 @@ from lunchlens.sources.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a stored table in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -27,6 +27,7 @@ FREQUENCY_SCHEMA = T.StructType(
 
 
 class StoreCounts:
+    """``foreachBatch`` step storing the complete counts of each micro-batch as a new version."""
     def __init__(self, root: str):
         self.tables = VersionedTables(root)
         self._ready = False
@@ -52,4 +53,5 @@ def keep_word_counts(
 
 
 def read_word_counts(spark: SparkSession, tables: VersionedTables) -> DataFrame:
+    """The newest committed word counts."""
     return tables.read(spark, "menu_word_frequencies", FREQUENCY_SCHEMA)

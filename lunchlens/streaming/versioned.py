@@ -26,6 +26,7 @@ COMMIT_SCHEMA = T.StructType(
 
 
 class VersionedTables:
+    """A set of tables replaced whole per micro-batch, with a commit log under ``root``."""
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.commits = f"{self.root}/commits"
