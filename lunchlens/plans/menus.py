@@ -25,7 +25,8 @@ from lunchlens.operators import words as W
 from lunchlens.operators.tokens import menu_words, tokenized_menus as tokenize_menus, with_menu_clean, with_tokens
 from lunchlens.sources.schemas import MENU_COLUMNS
 from lunchlens.sources.storage import new_run_dir
-from lunchlens.sources.tables import read_table, refresh_table, store_and_reload
+from lunchlens.sources.tables import read_table
+from lunchlens.sources.versions import VersionedTables
 
 # Prefixes of the chart titles ("Ravintola" is Finnish for restaurant).
 CLOUD_TITLE_PREFIX = "Ravintola "
@@ -178,32 +179,42 @@ def word_rows_of_lists(tokenized: DataFrame, tokens: str = "menus_tokenized") ->
     return tokenized.select("restaurant_name", F.explode(tokens).alias("word"))
 
 
-def build_menu_word_cloud(menus: DataFrame, lexicon: DataFrame, stop_words: DataFrame, output_dir: str) -> dict[str, str]:
+def build_menu_word_cloud(menus: DataFrame, lexicon: DataFrame, stop_words: DataFrame, output_dir: str) -> VersionedTables:
     """Whole menu text job; stores word lists, frequencies, vocabulary size, cloud weights, top words.
 
     The word lists and the frequencies are each written once and read back, so the text
     cleaning and lexicon joins run once and every statistic starts from stored counts.
-    Returns table name -> path.
+    All five tables are versioned under ``output_dir`` and committed together.
     """
-    names = (
-        "tokenized_menus", "menu_word_frequencies", "vocabulary_size", "word_cloud_weights", "top_words_per_restaurant"
-    )
-    paths = {name: f"{output_dir}/{name}" for name in names}
+    spark = menus.sparkSession
+    tables = VersionedTables(output_dir)
+    tables.ensure(spark)
+    epoch = tables.next_epoch(spark)
     complete = spread(M.complete_menus(menus))
-    tokenized = store_and_reload(tokenize_menus(complete, lexicon, stop_words), paths["tokenized_menus"])
-    freq = store_and_reload(W.word_frequencies(word_rows_of_lists(tokenized)), paths["menu_word_frequencies"])
-    refresh_table(W.vocabulary_size(freq), paths["vocabulary_size"])
-    refresh_table(W.cloud_weights(freq, max_words=CLOUD_MAX_WORDS), paths["word_cloud_weights"])
-    refresh_table(W.top_words(freq, k=TOP_WORDS), paths["top_words_per_restaurant"])
-    return paths
+    paths = {}
+    paths["tokenized_menus"], tokenized = tables.store(
+        tokenize_menus(complete, lexicon, stop_words), "tokenized_menus", epoch
+    )
+    paths["menu_word_frequencies"], freq = tables.store(
+        W.word_frequencies(word_rows_of_lists(tokenized)), "menu_word_frequencies", epoch
+    )
+    statistics = {
+        "vocabulary_size": W.vocabulary_size(freq),
+        "word_cloud_weights": W.cloud_weights(freq, max_words=CLOUD_MAX_WORDS),
+        "top_words_per_restaurant": W.top_words(freq, k=TOP_WORDS),
+    }
+    for name, df in statistics.items():
+        paths[name], _ = tables.store(df, name, epoch)
+    tables.commit(spark, epoch, paths)
+    return tables
 
 
 def menu_word_cloud(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole menu text job and return the top words per restaurant it stored."""
     out = output_dir or new_run_dir(spark, "menu_word_cloud")
     lexicon, stops = _lookups(spark, tables_dir)
-    paths = build_menu_word_cloud(read_table(spark, tables_dir, "menus_bronze"), lexicon, stops, out)
-    return spark.read.parquet(paths["top_words_per_restaurant"])
+    tables = build_menu_word_cloud(read_table(spark, tables_dir, "menus_bronze"), lexicon, stops, out)
+    return spark.read.parquet(tables.current_paths(spark)["top_words_per_restaurant"])
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return. RE2's ``\s`` is

@@ -21,7 +21,8 @@ from lunchlens.operators.quality import (
 )
 from lunchlens.sources.schemas import REVIEW_COLUMNS
 from lunchlens.sources.storage import new_run_dir
-from lunchlens.sources.tables import read_table, refresh_table, store_and_reload
+from lunchlens.sources.tables import read_table, store_and_reload, write_new
+from lunchlens.sources.versions import VersionedTables
 
 # Tie-break among valid versions of one review sharing the newest stamp.
 REVIEW_TIE_BREAK = ["user_id", "message_id", "reaction_type", "restaurant_name"]
@@ -55,7 +56,7 @@ def review_rule_failures(spark: SparkSession, tables_dir: str, output_dir: str |
     out = output_dir or new_run_dir(spark, "review_rule_failures")
     rules = review_rules()
     observed, observation = observe_failures(_bronze(spark, tables_dir), rules, "review_rules")
-    refresh_table(apply_expectations(observed, rules, REVIEW_COLUMNS), f"{out}/reviews_clean")
+    write_new(apply_expectations(observed, rules, REVIEW_COLUMNS), f"{out}/reviews_clean")
     return failures_frame(spark, observation.get, rules)
 
 
@@ -144,26 +145,33 @@ GOLD_TABLES = {
 }
 
 
-def refresh_review_tables(bronze: DataFrame, output_dir: str) -> dict[str, str]:
+def refresh_review_tables(bronze: DataFrame, output_dir: str) -> VersionedTables:
     """Whole review job: clean, current state, detail and five statistics tables.
 
-    The clean and current-state tables are written once and read back, so each later step
-    starts from stored files rather than recomputing validation and latest-wins. Each
-    refresh replaces every table whole. Returns table name -> path.
+    The tables are versioned under ``output_dir``: each refresh stores a new version of
+    all eight and then commits them together, so readers switch from one refresh to the
+    next at once and nothing stored is overwritten. The clean and current-state tables
+    are read back after writing, so each later step starts from stored files rather than
+    recomputing validation and latest-wins.
     """
-    paths = {name: f"{output_dir}/{name}" for name in ["reviews_clean", "reviews_silver", *GOLD_TABLES]}
-    clean = store_and_reload(clean_reviews(bronze), paths["reviews_clean"])
-    silver = store_and_reload(current_reviews(clean), paths["reviews_silver"])
+    spark = bronze.sparkSession
+    tables = VersionedTables(output_dir)
+    tables.ensure(spark)
+    epoch = tables.next_epoch(spark)
+    paths = {}
+    paths["reviews_clean"], clean = tables.store(clean_reviews(bronze), "reviews_clean", epoch)
+    paths["reviews_silver"], silver = tables.store(current_reviews(clean), "reviews_silver", epoch)
     for name, build in GOLD_TABLES.items():
-        refresh_table(build(silver), paths[name])
-    return paths
+        paths[name], _ = tables.store(build(silver), name, epoch)
+    tables.commit(spark, epoch, paths)
+    return tables
 
 
 def reviews_gold_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole review job and return the restaurant monthly statistics it stored."""
     out = output_dir or new_run_dir(spark, "reviews_gold")
-    paths = refresh_review_tables(_bronze(spark, tables_dir), out)
-    monthly = spark.read.parquet(paths["restaurant_monthly_stats"])
+    tables = refresh_review_tables(_bronze(spark, tables_dir), out)
+    monthly = spark.read.parquet(tables.current_paths(spark)["restaurant_monthly_stats"])
     return ratings.order_by_period(monthly)
 
 

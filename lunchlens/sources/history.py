@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lunchlens.sources.storage import new_run_id
-from lunchlens.sources.tables import ensure_folder, read_parquet
+from lunchlens.sources.tables import add_partition, ensure_folder, read_parquet
 
 RUN_COLUMN = "copy_run"
 
@@ -51,15 +51,13 @@ def new_versions(source: DataFrame, history: DataFrame, keys: list[str], null_sa
 
 
 def append_versions(rows: DataFrame, path: str, run_id: str | None = None) -> str:
-    """Append ``rows`` to the history at ``path`` as one all-or-nothing partition."""
+    """Append ``rows`` to the history at ``path`` as one all-or-nothing partition.
+
+    ``run_id`` names the new partition and must not be in use yet; by default it is a
+    fresh id that sorts by start time.
+    """
     run = run_id or new_run_id()
-    (
-        rows.withColumn(RUN_COLUMN, F.lit(run))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_COLUMN)
-        .parquet(path)
-    )
+    add_partition(rows.withColumn(RUN_COLUMN, F.lit(run)), path, [RUN_COLUMN])
     return run
 
 

@@ -53,16 +53,33 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def refresh_table(df: DataFrame, path: str) -> None:
-    """Store ``df`` at ``path``, replacing whatever an earlier refresh stored there."""
-    df.write.mode("overwrite").parquet(path)
+def add_partition(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Add ``df`` to a partitioned Parquet folder as partitions whose values are new.
+
+    With dynamic partition overwrite Spark writes the rows to a hidden staging folder and
+    moves each finished partition folder into place when the job commits, so readers see
+    the partition complete or not at all, and a failed job adds nothing. Callers use
+    partition values not present yet (a new run or attempt id), so nothing stored is
+    replaced.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def write_new(df: DataFrame, path: str) -> None:
+    """Store ``df`` as a new Parquet folder; an existing folder is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def store_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once and continue from the stored copy.
+    """Write ``df`` once to a new folder and continue from the stored copy.
 
     This cuts the lineage: later steps read the written files instead of recomputing
     the plan, and a lost executor only costs a re-read.
     """
-    df.write.mode("overwrite").parquet(path)
+    write_new(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,9 +1,10 @@
-"""Tables that each micro-batch replaces whole, with a commit log naming the current version.
+"""Tables replaced whole by each run or micro-batch, with a commit log naming the current version.
 
-Each version is written to a folder of its own and only then recorded in the commit log,
-so readers between batches always see complete tables. A batch whose epoch is already in
-the log is skipped, which makes a replayed batch a no-op; a batch interrupted before its
-commit is redone into a fresh folder.
+Every version of a table is written to a folder of its own and only then recorded in the
+commit log, so readers always see complete tables, a refresh replaces several tables at
+once, and nothing stored is ever overwritten or deleted: an interrupted run leaves an
+unreferenced folder and is redone into a fresh one. Epochs order the versions; a
+micro-batch uses its batch id, a batch refresh the next free number.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lunchlens.sources.tables import ensure_folder, read_parquet
+from lunchlens.sources.tables import add_partition, ensure_folder, read_parquet, write_new
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -26,7 +27,8 @@ COMMIT_SCHEMA = T.StructType(
 
 
 class VersionedTables:
-    """A set of tables replaced whole per micro-batch, with a commit log under ``root``."""
+    """A set of versioned tables under ``root`` with their commit log."""
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.commits = f"{self.root}/commits"
@@ -41,6 +43,11 @@ class VersionedTables:
     def is_committed(self, spark: SparkSession, epoch: int) -> bool:
         return self._log(spark).where(F.col("epoch") == epoch).limit(1).count() > 0
 
+    def next_epoch(self, spark: SparkSession) -> int:
+        """One more than the newest committed epoch (0 for an empty log)."""
+        newest = self._log(spark).agg(F.max("epoch")).first()[0]
+        return 0 if newest is None else newest + 1
+
     def current_versions(self, spark: SparkSession) -> dict[str, tuple[int, str]]:
         """Table name -> (epoch, folder) of its newest committed version."""
         newest = self._log(spark).groupBy("name").agg(F.max(F.struct("epoch", "path")).alias("v"))
@@ -50,20 +57,20 @@ class VersionedTables:
         """Table name -> folder of its newest committed version."""
         return {name: path for name, (_, path) in self.current_versions(spark).items()}
 
+    def store(self, df: DataFrame, name: str, epoch: int) -> tuple[str, DataFrame]:
+        """Write one uncommitted version of ``name``; return its folder and the stored rows."""
+        path = f"{self.root}/{name}/v{epoch:012d}-{uuid.uuid4().hex[:8]}"
+        write_new(df, path)
+        return path, df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def commit(self, spark: SparkSession, epoch: int, paths: dict[str, str]) -> None:
+        """Make the stored versions in ``paths`` current, all at once."""
+        entries = [(name, path, epoch) for name, path in paths.items()]
+        add_partition(spark.createDataFrame(entries, COMMIT_SCHEMA), self.commits, ["epoch"])
+
     def write(self, spark: SparkSession, epoch: int, frames: dict[str, DataFrame]) -> None:
-        """Store one new version of each table, then record them in the commit log."""
-        entries = []
-        for name, df in frames.items():
-            path = f"{self.root}/{name}/v{epoch:012d}-{uuid.uuid4().hex[:8]}"
-            df.write.mode("errorifexists").parquet(path)
-            entries.append((name, path, epoch))
-        (
-            spark.createDataFrame(entries, COMMIT_SCHEMA)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(self.commits)
-        )
+        """Store one new version of each table, then commit them together."""
+        self.commit(spark, epoch, {name: self.store(df, name, epoch)[0] for name, df in frames.items()})
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         """The newest committed version of ``name``; empty before the first commit."""

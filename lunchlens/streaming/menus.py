@@ -15,7 +15,7 @@ from lunchlens.operators.menus import complete_menus
 from lunchlens.operators.tokens import menu_words
 from lunchlens.operators.words import word_frequencies
 from lunchlens.streaming.sources import run_to_completion
-from lunchlens.streaming.versioned import VersionedTables
+from lunchlens.sources.versions import VersionedTables
 
 FREQUENCY_SCHEMA = T.StructType(
     [
