@@ -48,6 +48,7 @@ def keep_word_counts(
     words = menu_words(complete_menus(menus), lexicon, stop_words, keep=["restaurant_name"])
     counts = word_frequencies(words)
     step = StoreCounts(root)
+    step.tables.ensure(menus.sparkSession)
     run_to_completion(counts.writeStream.outputMode("complete").foreachBatch(step), checkpoint)
     return step.tables
 
