@@ -37,7 +37,12 @@ CLOUD_MAX_WORDS = 200
 
 
 def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(M.complete_menus(read_table(spark, tables_dir, "menus_bronze")))
+    return M.complete_menus(read_table(spark, tables_dir, "menus_bronze"))
+
+
+def _complete_for_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete menus spread over all cores before CPU-heavy text work."""
+    return spread(_complete(spark, tables_dir))
 
 
 def _lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +55,7 @@ def _words(spark: SparkSession, tables_dir: str, menus: DataFrame, keep: list[st
 
 
 def _frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.word_frequencies(_words(spark, tables_dir, _complete(spark, tables_dir), ["restaurant_name"]))
+    return W.word_frequencies(_words(spark, tables_dir, _complete_for_text(spark, tables_dir), ["restaurant_name"]))
 
 
 def usable_menus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,23 +75,23 @@ def menus_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalized_menu_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete menus with ``menu_clean``: links and notes removed, letters and digits only, lower case."""
-    return with_menu_clean(_complete(spark, tables_dir))
+    return with_menu_clean(_complete_for_text(spark, tables_dir))
 
 
 def menu_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete menus with ``tokens``: the ordered words of the cleaned text."""
-    return with_tokens(_complete(spark, tables_dir))
+    return with_tokens(_complete_for_text(spark, tables_dir))
 
 
 def tokenized_menus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete menus with ``menus_tokenized``: their ordered base-form content words."""
     lexicon, stops = _lookups(spark, tables_dir)
-    return tokenize_menus(_complete(spark, tables_dir), lexicon, stops)
+    return tokenize_menus(_complete_for_text(spark, tables_dir), lexicon, stops)
 
 
 def clean_word_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete menus with ``words``: whitespace-separated pieces stripped to letters and digits."""
-    return _complete(spark, tables_dir).withColumn("words", clean_words(F.col("menu_raw")))
+    return _complete_for_text(spark, tables_dir).withColumn("words", clean_words(F.col("menu_raw")))
 
 
 def menu_tokens_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +115,7 @@ def restaurant_display_labels(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restaurant: content tokens, those the lexicon knows, and their ratio."""
-    words = _words(spark, tables_dir, _complete(spark, tables_dir), ["restaurant_name"], keep_empty=True)
+    words = _words(spark, tables_dir, _complete_for_text(spark, tables_dir), ["restaurant_name"], keep_empty=True)
     return W.lexicon_coverage(words)
 
 
@@ -142,23 +147,23 @@ def word_cloud_weights(spark: SparkSession, tables_dir: str, max_words: int = CL
 
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact number of distinct words over all complete menu versions."""
-    return W.vocabulary_size(_words(spark, tables_dir, _complete(spark, tables_dir), []))
+    return W.vocabulary_size(_words(spark, tables_dir, _complete_for_text(spark, tables_dir), []))
 
 
 def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words."""
-    return W.vocabulary_size_estimate(_words(spark, tables_dir, _complete(spark, tables_dir), []))
+    return W.vocabulary_size_estimate(_words(spark, tables_dir, _complete_for_text(spark, tables_dir), []))
 
 
 def restaurant_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restaurant: distinct words and word occurrences (0 and 0 without words)."""
-    words = _words(spark, tables_dir, _complete(spark, tables_dir), ["restaurant_name"], keep_empty=True)
+    words = _words(spark, tables_dir, _complete_for_text(spark, tables_dir), ["restaurant_name"], keep_empty=True)
     return W.restaurant_vocabulary(words)
 
 
 def restaurant_vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restaurant: HyperLogLog++ estimate of its distinct words."""
-    words = _words(spark, tables_dir, _complete(spark, tables_dir), ["restaurant_name"], keep_empty=True)
+    words = _words(spark, tables_dir, _complete_for_text(spark, tables_dir), ["restaurant_name"], keep_empty=True)
     return W.restaurant_vocabulary_estimate(words)
 
 
@@ -228,7 +233,7 @@ def analyzed_menus(menus: DataFrame, make_analyzer, domain_words=None) -> DataFr
     lexicon pipeline.
     """
     domain = list(domain_words or DOMAIN_STOP_WORDS)
-    cleaned = with_menu_clean(M.complete_menus(menus))
+    cleaned = with_menu_clean(spread(M.complete_menus(menus)))
     analyzed = analyze_text(cleaned, "menu_clean", make_analyzer, "lemmas")
     kept = drop_domain_words(drop_blank_tokens(F.col("lemmas")), domain)
     return analyzed.select(*MENU_COLUMNS, kept.alias("lemmas"))
