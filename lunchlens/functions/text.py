@@ -44,9 +44,14 @@ def keep_alphanumeric(text: Column) -> Column:
     return F.regexp_replace(text, NON_WORD_CHAR_PATTERN, " ")
 
 
+def lowercase(text: Column) -> Column:
+    """Lower-case the text."""
+    return F.lower(text)
+
+
 def normalize_menu_text(text: Column) -> Column:
     """Links, then bracketed notes, then other characters removed; lower-cased last."""
-    return F.lower(keep_alphanumeric(strip_parentheses(strip_urls(text))))
+    return lowercase(keep_alphanumeric(strip_parentheses(strip_urls(text))))
 
 
 def tokenize(text: Column) -> Column:
