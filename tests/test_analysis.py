@@ -19,3 +19,15 @@ def test_analyser_output_keeps_rows_and_null_text(spark):
     got = {r["id"]: r["words"] for r in out.collect()}
     assert got == {1: ["KALA", "KEITTO"], 2: None, 3: [], 4: ["RIISI"]}
     assert out.columns == ["id", "text", "words"]
+
+
+def test_lexicon_model_refuses_a_lexicon_over_its_size_bound(spark):
+    import pytest
+
+    from lunchlens.operators.analysis import lexicon_analyzer_factory
+    from tests import small_tables as S
+
+    with pytest.raises(ValueError):
+        lexicon_analyzer_factory(spark, S.lexicon(spark), S.stop_words(spark), max_entries=1)
+    make = lexicon_analyzer_factory(spark, S.lexicon(spark), S.stop_words(spark))
+    assert make()("leipää ja 12 lohikeittoa kala") == ["leipä", "lohikeitto", "kala"]

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lunchlens.functions.text import normalize_menu_text, tokenize
+from lunchlens.functions.text import clean_words, normalize_menu_text, tokenize
 from lunchlens.plans.reviews import current_reviews
 from lunchlens.sources.schemas import REVIEW_SCHEMA
 
@@ -65,3 +65,17 @@ def test_tokens_match_python_regular_expressions(spark, texts):
     got = [r["tokens"] for r in df.select(tokenize(normalize_menu_text(F.col("t"))).alias("tokens")).collect()]
     want = [[w for w in _python_tokens(t) if w] for t in texts]
     assert got == want
+
+
+def _python_clean_words(text: str) -> list[str]:
+    pieces = [p for p in re.split(r"\s+", text) if p.strip() and p != ","]
+    stripped = [re.sub(r"[^a-zA-ZäÄöÖåÅ\d]", "", p) for p in pieces]
+    return [p for p in stripped if p]
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.text(alphabet=TEXT_ALPHABET, max_size=40), min_size=1, max_size=20))
+def test_clean_words_match_python_regular_expressions(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["w"] for r in df.select(clean_words(F.col("t")).alias("w")).collect()]
+    assert got == [_python_clean_words(t) for t in texts]
