@@ -44,16 +44,18 @@ def lexicon_analyzer_factory(
     the stop list or made only of digits is dropped; any other token becomes its
     lower-cased lemma when the lexicon has one and stays as it is otherwise.
 
-    The lexicon and stop list reach the executors as broadcast variables. The lexicon is
-    a fixed reference table; its size is checked against ``max_entries`` before it is
-    broadcast, and a larger one should use the join-based word pipeline. The analyser is
+    The lexicon and stop list reach the executors as broadcast variables. They are fixed
+    reference tables; their sizes are checked against ``max_entries`` before they are
+    collected, and larger ones should use the join-based word pipeline. The analyser is
     a closure, so tasks need only the standard library to run it.
     """
     lemmas = lexicon.where(F.col("lemma").isNotNull()).select("surface", "lemma")
-    if lemmas.limit(max_entries + 1).count() > max_entries:
-        raise ValueError(f"lexicon has more than {max_entries} entries; use the join-based pipeline")
+    stops = stop_words.select("word")
+    for name, table in (("lexicon", lemmas), ("stop list", stops)):
+        if table.limit(max_entries + 1).count() > max_entries:
+            raise ValueError(f"{name} has more than {max_entries} entries; use the join-based pipeline")
     lemma_map = spark.sparkContext.broadcast({r["surface"]: r["lemma"] for r in lemmas.toLocalIterator()})
-    stop_set = spark.sparkContext.broadcast({r["word"] for r in stop_words.select("word").toLocalIterator()})
+    stop_set = spark.sparkContext.broadcast({r["word"] for r in stops.toLocalIterator()})
 
     def make() -> Analyzer:
         known, stops = lemma_map.value, stop_set.value
