@@ -75,11 +75,16 @@ def lexicon_coverage(words_all: DataFrame, group: str = "restaurant_name") -> Da
 def group_corpus(tokenized: DataFrame, group: str = "restaurant_name", tokens: str = "menus_tokenized") -> DataFrame:
     """All words of a group as one space-separated text, rows in (id, timestamp, text) order.
 
-    Each menu row contributes its list whole, so the sort handles one entry per menu row
-    rather than one per word. The result holds a group's whole text in one row by design:
-    it is an export for tools that take one text per restaurant.
+    Built in two steps: first the words of each menu id's versions, ordered by stamp and
+    text, become one text per id; then those texts are joined per group in id order. The
+    menu texts used to break ties stay in the per-id step, so the per-group step holds only
+    the words. The result holds a group's whole text in one row by design: it is an export
+    for tools that take one text per restaurant.
     """
-    entries = F.collect_list(F.struct("id", "timestamp", "menu_raw", F.col(tokens).alias("_w")))
-    grouped = tokenized.groupBy(group).agg(entries.alias("_rows"))
-    words = F.flatten(F.transform(F.array_sort("_rows"), lambda r: r["_w"]))
-    return grouped.select(group, F.array_join(words, " ").alias("corpus"))
+    versions = F.collect_list(F.struct("timestamp", "menu_raw", F.col(tokens).alias("_w")))
+    per_id = tokenized.groupBy(group, "id").agg(versions.alias("_v"))
+    id_words = F.flatten(F.transform(F.array_sort("_v"), lambda v: v["_w"]))
+    per_id = per_id.select(group, "id", F.array_join(id_words, " ").alias("_text"))
+    grouped = per_id.groupBy(group).agg(F.collect_list(F.struct("id", "_text")).alias("_ids"))
+    texts = F.filter(F.transform(F.array_sort("_ids"), lambda r: r["_text"]), lambda t: t != F.lit(""))
+    return grouped.select(group, F.array_join(texts, " ").alias("corpus"))
