@@ -7,9 +7,11 @@ version leaves the older valid one current. Statistics read the current state on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from lunchlens.functions.quality import review_rules
+from lunchlens.functions.ratings import SHARE_COLUMNS
 from lunchlens.operators import ratings
 from lunchlens.operators.changes import latest_by_key, mark_deletes, superseded_rows, visible_rows
 from lunchlens.operators.profile import duplicate_rows, profile_columns, version_counts
@@ -134,6 +136,29 @@ def total_yearly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.order_by_period(ratings.total_yearly(_silver(spark, tables_dir)))
 
 
+def restaurant_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant and month with reviews: the shares and their change since the previous such month.
+
+    The window runs over monthly statistics, one row per restaurant and month, so even
+    the busiest restaurant's partition is small. Changes are NULL for a restaurant's
+    first month and rounded to three places.
+    """
+    monthly = ratings.restaurant_monthly(_silver(spark, tables_dir))
+    by_month = Window.partitionBy("restaurant_name").orderBy("year", "month")
+    previous = F.lag(F.struct("year", "month", *SHARE_COLUMNS)).over(by_month)
+    trend = monthly.select(
+        "restaurant_name", "year", "month", "total_reviews", *SHARE_COLUMNS, previous.alias("_prev")
+    )
+    changes = [
+        F.round(F.col(share) - F.col(f"_prev.{share}"), 3).alias(share.replace("_of_total", "_change"))
+        for share in SHARE_COLUMNS
+    ]
+    return trend.select(
+        "restaurant_name", "year", "month", "total_reviews", *SHARE_COLUMNS,
+        F.col("_prev.year").alias("previous_year"), F.col("_prev.month").alias("previous_month"), *changes,
+    )
+
+
 # Gold tables of one refresh, each computed from the current state alone.
 GOLD_TABLES = {
     "reviews_gold_detail": ratings.gold_detail,
@@ -327,3 +352,20 @@ counts AS (
 )
 SELECT *""" + _SHARES_SQL + """
 FROM counts ORDER BY year"""
+
+RESTAURANT_RATING_TREND_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
+counts AS (
+    SELECT restaurant_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,""" + _COUNTS_SQL + """
+    FROM dated GROUP BY ALL
+),
+shares AS (
+    SELECT *""" + _SHARES_SQL + """
+    FROM counts
+)
+SELECT restaurant_name, year, month, total_reviews, positives_of_total, neutrals_of_total, negatives_of_total,
+       lag(year) OVER w AS previous_year, lag(month) OVER w AS previous_month,
+       round(positives_of_total - lag(positives_of_total) OVER w, 3) AS positives_change,
+       round(neutrals_of_total - lag(neutrals_of_total) OVER w, 3) AS neutrals_change,
+       round(negatives_of_total - lag(negatives_of_total) OVER w, 3) AS negatives_change
+FROM shares
+WINDOW w AS (PARTITION BY restaurant_name ORDER BY year, month)"""
