@@ -3,8 +3,8 @@
 A history is a Parquet folder partitioned by ``copy_run``: every copy run appends its new
 rows as one new partition. The append uses dynamic partition overwrite, so Spark writes
 the run's files to a hidden staging folder and moves the finished partition folder into
-place at job commit: readers see all of a run's rows or none of them, a failed run leaves
-nothing behind, and retrying a run id replaces only that run's partition.
+place at job commit: readers see all of a run's rows or none of them, and a failed run
+leaves nothing behind. Every run uses a new run id, so nothing stored is replaced.
 """
 
 from __future__ import annotations
