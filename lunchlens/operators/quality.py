@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lunchlens.functions.quality import failed_rule_names, passes, passes_all
+from lunchlens.functions.quality import VALID_REACTIONS, failed_rule_names, passes, passes_all, review_rules
 
 RULE_FAILURE_SCHEMA = T.StructType(
     [
@@ -23,6 +23,21 @@ def apply_expectations(df: DataFrame, rules: dict[str, Column], columns: list[st
     return kept.select(*(columns or df.columns))
 
 
+def expect_valid_id(df: DataFrame) -> DataFrame:
+    """Rows whose review id is present."""
+    return df.where(passes(review_rules()["valid_id"]))
+
+
+def expect_valid_info(df: DataFrame) -> DataFrame:
+    """Rows with user, message, time and restaurant present."""
+    return df.where(passes(review_rules()["valid_info"]))
+
+
+def expect_valid_review(df: DataFrame, allowed: list[str] = VALID_REACTIONS) -> DataFrame:
+    """Rows whose reaction is exactly one of ``allowed``; a NULL reaction fails."""
+    return df.where(passes(review_rules(allowed)["valid_review"]))
+
+
 def rejected_rows(df: DataFrame, rules: dict[str, Column], columns: list[str] | None = None) -> DataFrame:
     """Rows failing at least one rule, with ``failed_rules`` naming each rule they fail."""
     flagged = df.select(*(columns or df.columns), failed_rule_names(rules).alias("failed_rules"))

@@ -47,6 +47,19 @@ def ensure_folder(spark: SparkSession, path: str, schema: T.StructType, partitio
     writer.parquet(path)
 
 
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType, path: str | None = None) -> None:
+    """Register a Parquet table ``name`` in the session catalog unless it exists.
+
+    The name is bound as an identifier parameter, so it can come from configuration
+    without being spliced into the statement. With ``path`` the table is external and
+    its files live there.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    location = " LOCATION :path" if path else ""
+    args = {"name": name, **({"path": path} if path else {})}
+    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet{location}", args=args)
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL under a caller-chosen name."""
     df.createOrReplaceTempView(name)

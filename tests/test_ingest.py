@@ -53,3 +53,15 @@ def test_jdbc_options_split_the_read_into_ranges():
     assert (opts["partitionColumn"], opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == ("id", "1", "1000", "8")
     with pytest.raises(ValueError):
         jdbc_options(url, "t", partition_column="id")
+
+
+def test_catalog_table_is_created_once(spark, scratch_dir):
+    from lunchlens.sources.schemas import REVIEW_SCHEMA
+    from lunchlens.sources.tables import ensure_table
+
+    ensure_table(spark, "reviews_history_test", REVIEW_SCHEMA, f"{scratch_dir}/reviews_history_test")
+    S.reviews(spark).write.mode("append").insertInto("reviews_history_test")
+    ensure_table(spark, "reviews_history_test", REVIEW_SCHEMA, f"{scratch_dir}/reviews_history_test")
+    assert spark.table("reviews_history_test").count() == 12
+    assert spark.table("reviews_history_test").schema == REVIEW_SCHEMA
+    spark.sql("DROP TABLE reviews_history_test")

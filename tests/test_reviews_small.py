@@ -109,3 +109,13 @@ def test_calendar_parts_do_not_follow_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (one["year"], one["month"], one["day"]) == (2024, 1, 1)
+
+
+def test_single_rules_as_filters(spark):
+    from lunchlens.operators.quality import expect_valid_id, expect_valid_info, expect_valid_review
+
+    df = S.reviews(spark)
+    assert expect_valid_id(df).count() == 11
+    assert expect_valid_info(df).count() == 10
+    assert expect_valid_review(df).count() == 10
+    assert expect_valid_review(df, ["LIKE"]).count() == 1
