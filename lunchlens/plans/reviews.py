@@ -229,13 +229,13 @@ dated AS (
     SELECT *, CAST(timezone('UTC', created_at) AS DATE) AS d FROM silver
 )"""
 
-_COUNTS_SQL = """
+COUNTS_SQL = """
     CAST(count_if(reaction_type = 'like') AS BIGINT) AS positive_reviews,
     CAST(count_if(reaction_type = 'neutral') AS BIGINT) AS neutral_reviews,
     CAST(count_if(reaction_type = 'dislike') AS BIGINT) AS negative_reviews,
     CAST(count(reaction_type) AS BIGINT) AS total_reviews"""
 
-_SHARES_SQL = """,
+SHARES_SQL = """,
     round(CAST(positive_reviews AS DOUBLE) / total_reviews * 100, 3) AS positives_of_total,
     round(CAST(neutral_reviews AS DOUBLE) / total_reviews * 100, 3) AS neutrals_of_total,
     round(CAST(negative_reviews AS DOUBLE) / total_reviews * 100, 3) AS negatives_of_total"""
@@ -317,49 +317,49 @@ FROM dated"""
 
 RESTAURANT_DAILY_STATS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """
 SELECT restaurant_name, d AS date,
-       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,""" + _COUNTS_SQL + """
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,""" + COUNTS_SQL + """
 FROM dated
 GROUP BY restaurant_name, d"""
 
 RESTAURANT_MONTHLY_STATS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
 counts AS (
-    SELECT restaurant_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,""" + _COUNTS_SQL + """
+    SELECT restaurant_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,""" + COUNTS_SQL + """
     FROM dated GROUP BY ALL
 )
-SELECT *""" + _SHARES_SQL + """
+SELECT *""" + SHARES_SQL + """
 FROM counts ORDER BY year, month"""
 
 RESTAURANT_YEARLY_STATS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
 counts AS (
-    SELECT restaurant_name, CAST(year(d) AS INTEGER) AS year,""" + _COUNTS_SQL + """
+    SELECT restaurant_name, CAST(year(d) AS INTEGER) AS year,""" + COUNTS_SQL + """
     FROM dated GROUP BY ALL
 )
-SELECT *""" + _SHARES_SQL + """
+SELECT *""" + SHARES_SQL + """
 FROM counts ORDER BY year"""
 
 TOTAL_MONTHLY_STATS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
 counts AS (
-    SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,""" + _COUNTS_SQL + """
+    SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,""" + COUNTS_SQL + """
     FROM dated GROUP BY ALL
 )
-SELECT *""" + _SHARES_SQL + """
+SELECT *""" + SHARES_SQL + """
 FROM counts ORDER BY year, month"""
 
 TOTAL_YEARLY_STATS_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
 counts AS (
-    SELECT CAST(year(d) AS INTEGER) AS year,""" + _COUNTS_SQL + """
+    SELECT CAST(year(d) AS INTEGER) AS year,""" + COUNTS_SQL + """
     FROM dated GROUP BY ALL
 )
-SELECT *""" + _SHARES_SQL + """
+SELECT *""" + SHARES_SQL + """
 FROM counts ORDER BY year"""
 
 RESTAURANT_RATING_TREND_SQL = "WITH " + CURRENT_REVIEWS_CTE + """,
 counts AS (
-    SELECT restaurant_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,""" + _COUNTS_SQL + """
+    SELECT restaurant_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,""" + COUNTS_SQL + """
     FROM dated GROUP BY ALL
 ),
 shares AS (
-    SELECT *""" + _SHARES_SQL + """
+    SELECT *""" + SHARES_SQL + """
     FROM counts
 )
 SELECT restaurant_name, year, month, total_reviews, positives_of_total, neutrals_of_total, negatives_of_total,
