@@ -61,3 +61,29 @@ def test_model_pipeline_with_lexicon_model_equals_lexicon_pipeline(spark, tables
     model = M.model_word_frequencies(spark, tables)
     lexicon = M.top_words_per_restaurant(spark, tables)
     assert model.exceptAll(lexicon).count() == 0 and lexicon.exceptAll(model).count() == 0
+
+
+def test_superseded_and_current_rows_cover_the_valid_rows(spark, tables):
+    valid = R.reviews_clean(spark, tables)
+    current = R.reviews_silver(spark, tables)
+    superseded = R.superseded_reviews(spark, tables)
+    copies_of_winners = valid.join(current, valid.columns, "left_semi").count() - current.count()
+    assert superseded.count() + current.count() == valid.count() - copies_of_winners
+
+
+def test_null_safe_new_versions_are_exhausted_after_one_copy(spark, tables):
+    from lunchlens.plans.ingest import REVIEW_VERSION_KEY
+    from lunchlens.sources.history import new_versions
+
+    source = spark.read.parquet(f"{tables}/user_reactions.parquet")
+    history = spark.read.parquet(f"{tables}/reviews_bronze.parquet")
+    fresh = new_versions(source, history, REVIEW_VERSION_KEY, null_safe=True)
+    assert new_versions(source, history.unionByName(fresh), REVIEW_VERSION_KEY, null_safe=True).count() == 0
+
+
+def test_deletes_remove_exactly_the_keys_whose_winner_meets_the_condition(spark, tables):
+    condition = F.col("reaction_type") == "dislike"
+    kept = R.apply_review_deletes(spark, tables, delete_when=condition)
+    current = R.reviews_silver(spark, tables)
+    assert kept.exceptAll(current.where(~condition)).count() == 0
+    assert current.where(~condition).exceptAll(kept).count() == 0
