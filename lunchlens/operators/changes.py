@@ -1,9 +1,11 @@
 """Keeping the current version of keyed rows (type 1 history).
 
-The winner per key is found with one hash-partitioned aggregate: the maximum of a struct
-whose leading fields are the sequence columns and whose later fields break ties. Spark
-pre-aggregates it on the map side, so a key with millions of versions sends one row per
-partition to the shuffle instead of all of them, and no sort of the whole input is needed.
+The winner per key is found with one aggregate, hash-partitioned on the key: the maximum
+of a struct whose leading fields are the sequence columns and whose later fields break
+ties. Spark pre-aggregates it on the map side, so a key with millions of versions sends
+one row per partition to the shuffle instead of all of them. Because a struct is not a
+fixed-width buffer, Spark runs it as a sort-based aggregate that sorts within each
+partition (and spills if needed); no global order or window is involved.
 """
 
 from __future__ import annotations
