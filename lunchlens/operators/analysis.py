@@ -35,14 +35,58 @@ def analyze_text(df: DataFrame, text: str, make_analyzer: Callable[[], Analyzer]
     return df.mapInPandas(run, schema)
 
 
-def lexicon_analyzer_factory(
-    spark: SparkSession, lexicon: DataFrame, stop_words: DataFrame, max_entries: int = 5_000_000
-) -> Callable[[], Analyzer]:
-    """A stand-in language model: tokenize, drop stop words and numbers, lemmatize.
+def _analyzer_builder() -> Callable[[dict[str, str], set[str]], Analyzer]:
+    """The stand-in analyser's constructor, made as a local function.
+
+    Closures over it are pickled by value, so tasks can run the analyser without
+    importing this package.
+    """
+
+    def build(known: dict[str, str], stops: set[str]) -> Analyzer:
+        token_pattern = re.compile(r"\w+")
+
+        def analyze(text: str) -> list[str]:
+            out = []
+            for token in token_pattern.findall(text):
+                if token in stops or token.isdigit():
+                    continue
+                lemma = known.get(token)
+                out.append(lemma.lower() if lemma is not None else token)
+            return out
+
+        return analyze
+
+    return build
+
+
+def lexicon_model(lexicon_path: str, stop_words_path: str) -> Callable[[], Analyzer]:
+    """The stand-in language model, loaded by each task from its files like a model would be.
 
     Tokens are runs of word characters (letters of any script and digits); a token in
     the stop list or made only of digits is dropped; any other token becomes its
-    lower-cased lemma when the lexicon has one and stays as it is otherwise.
+    lower-cased lemma when the lexicon has one and stays as it is otherwise. Each task
+    reads the lexicon (``surface``, ``lemma``) and stop list (``word``) Parquet files
+    itself, so they never pass through the Spark driver; the paths must be readable from
+    the executors, as a model file would be.
+    """
+
+    build = _analyzer_builder()
+
+    def make() -> Analyzer:
+        import pyarrow.parquet as pq
+
+        lexicon = pq.read_table(lexicon_path, columns=["surface", "lemma"]).to_pydict()
+        known = {s: m for s, m in zip(lexicon["surface"], lexicon["lemma"]) if s is not None and m is not None}
+        stops = set(pq.read_table(stop_words_path, columns=["word"]).column("word").to_pylist())
+        return build(known, stops)
+
+    return make
+
+
+def lexicon_analyzer_factory(
+    spark: SparkSession, lexicon: DataFrame, stop_words: DataFrame, max_entries: int = 5_000_000
+) -> Callable[[], Analyzer]:
+    """The stand-in language model of ``lexicon_model``, built from DataFrames instead of files.
 
     The lexicon and stop list reach the executors as broadcast variables. They are fixed
     reference tables; their sizes are checked against ``max_entries`` before they are
@@ -57,19 +101,9 @@ def lexicon_analyzer_factory(
     lemma_map = spark.sparkContext.broadcast({r["surface"]: r["lemma"] for r in lemmas.toLocalIterator()})
     stop_set = spark.sparkContext.broadcast({r["word"] for r in stops.toLocalIterator()})
 
-    def make() -> Analyzer:
-        known, stops = lemma_map.value, stop_set.value
-        token_pattern = re.compile(r"\w+")
+    build = _analyzer_builder()
 
-        def analyze(text: str) -> list[str]:
-            out = []
-            for token in token_pattern.findall(text):
-                if token in stops or token.isdigit():
-                    continue
-                lemma = known.get(token)
-                out.append(lemma.lower() if lemma is not None else token)
-            return out
-
-        return analyze
+    def make() -> Analyzer:
+        return build(lemma_map.value, stop_set.value)
 
     return make

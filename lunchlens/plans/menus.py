@@ -19,13 +19,13 @@ from lunchlens.functions.text import (
     drop_domain_words,
 )
 from lunchlens.operators import menus as M
-from lunchlens.operators.analysis import analyze_text, lexicon_analyzer_factory
+from lunchlens.operators.analysis import analyze_text, lexicon_model
 from lunchlens.operators.partitioning import spread
 from lunchlens.operators import words as W
 from lunchlens.operators.tokens import menu_words, tokenized_menus as tokenize_menus, with_menu_clean, with_tokens
 from lunchlens.sources.schemas import MENU_COLUMNS
 from lunchlens.sources.storage import new_run_dir
-from lunchlens.sources.tables import read_table
+from lunchlens.sources.tables import read_table, table_path
 from lunchlens.sources.versions import VersionedTables
 
 # Prefixes of the chart titles ("Ravintola" is Finnish for restaurant).
@@ -239,17 +239,17 @@ def analyzed_menus(menus: DataFrame, make_analyzer, domain_words=None) -> DataFr
     return analyzed.select(*MENU_COLUMNS, kept.alias("lemmas"))
 
 
-def _default_analyzer(spark: SparkSession, tables_dir: str):
-    lexicon, stops = _lookups(spark, tables_dir)
-    return lexicon_analyzer_factory(spark, lexicon, stops)
+def _default_analyzer(tables_dir: str):
+    return lexicon_model(table_path(tables_dir, "lemma_lexicon"), table_path(tables_dir, "stop_words"))
 
 
 def menu_text_analysis(spark: SparkSession, tables_dir: str, make_analyzer=None) -> DataFrame:
     """Ordered base-form words of each usable, complete menu version from a language model.
 
-    Without ``make_analyzer`` a lexicon-backed stand-in model is used.
+    Without ``make_analyzer`` a lexicon-backed stand-in model is used, loaded by each
+    task from the lexicon and stop-word files.
     """
-    factory = make_analyzer or _default_analyzer(spark, tables_dir)
+    factory = make_analyzer or _default_analyzer(tables_dir)
     return analyzed_menus(read_table(spark, tables_dir, "menus_bronze"), factory)
 
 

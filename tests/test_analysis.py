@@ -31,3 +31,15 @@ def test_lexicon_model_refuses_a_lexicon_over_its_size_bound(spark):
         lexicon_analyzer_factory(spark, S.lexicon(spark), S.stop_words(spark), max_entries=1)
     make = lexicon_analyzer_factory(spark, S.lexicon(spark), S.stop_words(spark))
     assert make()("leipää ja 12 lohikeittoa kala") == ["leipä", "lohikeitto", "kala"]
+
+
+def test_file_loaded_model_matches_the_broadcast_model(spark, scratch_dir):
+    from lunchlens.operators.analysis import lexicon_analyzer_factory, lexicon_model
+    from tests import small_tables as S
+
+    S.lexicon(spark).write.parquet(f"{scratch_dir}/lexicon")
+    S.stop_words(spark).write.parquet(f"{scratch_dir}/stops")
+    text = "leipää ja 12 lohikeittoa kala"
+    from_files = lexicon_model(f"{scratch_dir}/lexicon", f"{scratch_dir}/stops")()
+    broadcast = lexicon_analyzer_factory(spark, S.lexicon(spark), S.stop_words(spark))()
+    assert from_files(text) == broadcast(text) == ["leipä", "lohikeitto", "kala"]
