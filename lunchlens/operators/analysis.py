@@ -75,9 +75,12 @@ def lexicon_model(lexicon_path: str, stop_words_path: str) -> Callable[[], Analy
     def make() -> Analyzer:
         import pyarrow.parquet as pq
 
-        lexicon = pq.read_table(lexicon_path, columns=["surface", "lemma"]).to_pydict()
+        def readable(path: str) -> str:
+            return path.removeprefix("file://") if path.startswith("file://") else path.removeprefix("file:")
+
+        lexicon = pq.read_table(readable(lexicon_path), columns=["surface", "lemma"]).to_pydict()
         known = {s: m for s, m in zip(lexicon["surface"], lexicon["lemma"]) if s is not None and m is not None}
-        stops = set(pq.read_table(stop_words_path, columns=["word"]).column("word").to_pylist())
+        stops = set(pq.read_table(readable(stop_words_path), columns=["word"]).column("word").to_pylist())
         return build(known, stops)
 
     return make
