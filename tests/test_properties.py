@@ -30,7 +30,7 @@ review_rows = st.lists(
 )
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=review_rows)
 def test_latest_version_matches_brute_force_in_any_order(spark, rows):
     data = [(i, u, m, r, BASE + dt.timedelta(days=d), n) for i, u, m, r, d, n in rows]
@@ -58,7 +58,7 @@ def _python_tokens(text: str) -> list[str]:
 TEXT_ALPHABET = list("abcXYZäÖåéü019٣ \t\n\r()http:/.,-€") + [" ", " ", "\U0001f600"]
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts=st.lists(st.text(alphabet=TEXT_ALPHABET, max_size=40), min_size=1, max_size=20))
 def test_tokens_match_python_regular_expressions(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -73,7 +73,7 @@ def _python_clean_words(text: str) -> list[str]:
     return [p for p in stripped if p]
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts=st.lists(st.text(alphabet=TEXT_ALPHABET, max_size=40), min_size=1, max_size=20))
 def test_clean_words_match_python_regular_expressions(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
