@@ -7,7 +7,7 @@ reaction values the validation rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lunchlens.functions.quality import VALID_REACTIONS
@@ -39,21 +39,22 @@ def restaurant_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restaurant names that differ only in case or surrounding spaces, with their row counts.
 
     One row per written form whose normalized key has at least two written forms across
-    both histories; counts are rows of each history using that exact form.
+    both histories; counts are rows of each history using that exact form. Both
+    histories are counted in one aggregate; the forms of a key are then counted with a
+    window whose partitions are the few spellings of one name.
     """
-    def names(table: str, count: str) -> DataFrame:
+    def names(table: str, review: int) -> DataFrame:
         rows = read_table(spark, tables_dir, table).where(F.col("restaurant_name").isNotNull())
-        return rows.groupBy("restaurant_name").agg(F.count(F.lit(1)).alias(count))
-
-    forms = names("reviews_bronze", "review_rows").join(names("menus_bronze", "menu_rows"), "restaurant_name", "full")
-    forms = forms.select(
-        normalized_key(F.col("restaurant_name")).alias("restaurant_key"),
-        "restaurant_name",
-        F.coalesce("review_rows", F.lit(0)).alias("review_rows"),
-        F.coalesce("menu_rows", F.lit(0)).alias("menu_rows"),
+        return rows.select("restaurant_name", F.lit(review).alias("_review"), F.lit(1 - review).alias("_menu"))
+
+    forms = names("reviews_bronze", 1).unionByName(names("menus_bronze", 0)).groupBy("restaurant_name").agg(
+        F.sum("_review").cast("bigint").alias("review_rows"), F.sum("_menu").cast("bigint").alias("menu_rows")
+    )
+    keyed = forms.select(
+        normalized_key(F.col("restaurant_name")).alias("restaurant_key"), "restaurant_name", "review_rows", "menu_rows"
     )
-    shared = forms.groupBy("restaurant_key").agg(F.count(F.lit(1)).alias("_forms")).where(F.col("_forms") > 1)
-    return forms.join(shared, "restaurant_key", "left_semi")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("restaurant_key"))
+    return keyed.withColumn("_forms", spellings).where(F.col("_forms") > 1).drop("_forms")
 
 
 def invalid_reaction_values(spark: SparkSession, tables_dir: str) -> DataFrame:
