@@ -65,3 +65,30 @@ def test_catalog_table_is_created_once(spark, scratch_dir):
     assert spark.table("reviews_history_test").count() == 12
     assert spark.table("reviews_history_test").schema == REVIEW_SCHEMA
     spark.sql("DROP TABLE reviews_history_test")
+
+
+def test_jdbc_extraction_reads_in_ranges_between_the_key_bounds(spark, scratch_dir, monkeypatch):
+    from lunchlens.plans import ingest
+    from lunchlens.sources.schemas import REVIEW_SCHEMA
+
+    source = S.reviews(spark)
+    calls = {}
+
+    def fake_bounds(spark_, column, **connection):
+        calls["bounds"] = (column, connection["table"])
+        return 1, 8
+
+    def fake_read(spark_, schema, **options):
+        calls["read"] = options
+        return source
+
+    monkeypatch.setattr(ingest, "key_bounds", fake_bounds)
+    monkeypatch.setattr(ingest, "read_jdbc", fake_read)
+    stored = ingest.extract_jdbc_table(
+        spark, REVIEW_SCHEMA, f"{scratch_dir}/snapshot", url="jdbc:postgresql://db.example:5432/lunch", table="t"
+    )
+    assert calls["bounds"] == ("id", "t")
+    opts = calls["read"]
+    assert (opts["partition_column"], opts["lower_bound"], opts["upper_bound"]) == ("id", 1, 8)
+    assert opts["num_partitions"] == spark.sparkContext.defaultParallelism
+    assert stored.count() == 12 and stored.schema == REVIEW_SCHEMA
