@@ -22,7 +22,7 @@ from lunchlens.operators.quality import (
     rejected_rows,
 )
 from lunchlens.sources.schemas import REVIEW_COLUMNS
-from lunchlens.sources.storage import new_run_dir
+from lunchlens.sources.storage import new_run_dir, new_run_id
 from lunchlens.sources.tables import read_table, store_and_reload, write_new
 from lunchlens.sources.versions import VersionedTables
 
@@ -171,10 +171,10 @@ GOLD_TABLES = {
 
 
 def refresh_review_tables(bronze: DataFrame, output_dir: str) -> VersionedTables:
-    """Whole review job: clean, current state, detail and five statistics tables.
+    """Whole review job: clean rows, rule failures, current state, detail and five statistics tables.
 
     The tables are versioned under ``output_dir``: each refresh stores a new version of
-    all eight and then commits them together, so readers switch from one refresh to the
+    all nine and then commits them together, so readers switch from one refresh to the
     next at once and nothing stored is overwritten. The clean and current-state tables
     are read back after writing, so each later step starts from stored files rather than
     recomputing validation and latest-wins.
@@ -184,7 +184,14 @@ def refresh_review_tables(bronze: DataFrame, output_dir: str) -> VersionedTables
     tables.ensure(spark)
     epoch = tables.next_epoch(spark)
     paths = {}
-    paths["reviews_clean"], clean = tables.store(clean_reviews(bronze), "reviews_clean", epoch)
+    rules = review_rules()
+    observed, observation = observe_failures(bronze, rules, f"review_rules_refresh_{new_run_id()}")
+    paths["reviews_clean"], clean = tables.store(
+        apply_expectations(observed, rules, REVIEW_COLUMNS), "reviews_clean", epoch
+    )
+    paths["review_rule_failures"], _ = tables.store(
+        failures_frame(spark, observation.get, rules), "review_rule_failures", epoch
+    )
     paths["reviews_silver"], silver = tables.store(current_reviews(clean), "reviews_silver", epoch)
     for name, build in GOLD_TABLES.items():
         paths[name], _ = tables.store(build(silver), name, epoch)

@@ -16,7 +16,9 @@ def test_second_refresh_becomes_current_and_keeps_the_first(spark, scratch_dir):
     out = f"{scratch_dir}/gold"
     first = refresh_review_tables(S.reviews(spark, S.REVIEW_ROWS[:4]), out)
     first_paths = first.current_paths(spark)
-    assert set(first_paths) == {"reviews_clean", "reviews_silver", *GOLD_TABLES}
+    assert set(first_paths) == {"reviews_clean", "review_rule_failures", "reviews_silver", *GOLD_TABLES}
+    failures = {r["rule"]: r["failed_rows"] for r in spark.read.parquet(first_paths["review_rule_failures"]).collect()}
+    assert failures == {"valid_id": 0, "valid_info": 0, "valid_review": 1}
     second = refresh_review_tables(S.reviews(spark), out)
     paths = second.current_paths(spark)
     assert all(paths[name] != first_paths[name] for name in paths)
