@@ -87,3 +87,23 @@ def test_deletes_remove_exactly_the_keys_whose_winner_meets_the_condition(spark,
     current = R.reviews_silver(spark, tables)
     assert kept.exceptAll(current.where(~condition)).count() == 0
     assert current.where(~condition).exceptAll(kept).count() == 0
+
+
+def test_observed_rule_failures_equal_the_one_pass_aggregate(spark, tables):
+    from lunchlens.functions.quality import review_rules
+    from lunchlens.operators.quality import rule_failure_counts
+
+    observed = R.review_rule_failures(spark, tables)
+    counted = rule_failure_counts(spark.read.parquet(f"{tables}/reviews_bronze.parquet"), review_rules())
+    assert observed.exceptAll(counted).count() == 0 and counted.exceptAll(observed).count() == 0
+
+
+def test_rating_trend_repeats_monthly_shares_and_starts_without_a_previous_month(spark, tables):
+    trend = R.restaurant_rating_trend(spark, tables)
+    monthly = R.restaurant_monthly_stats(spark, tables)
+    shares = ["restaurant_name", "year", "month", "positives_of_total", "neutrals_of_total", "negatives_of_total"]
+    assert trend.select(*shares).exceptAll(monthly.select(*shares)).count() == 0
+    firsts = trend.groupBy("restaurant_name").agg(F.min(F.col("year") * 100 + F.col("month")).alias("first"))
+    first_rows = trend.join(firsts, "restaurant_name").where(F.col("year") * 100 + F.col("month") == F.col("first"))
+    assert first_rows.where("previous_year IS NOT NULL OR positives_change IS NOT NULL").count() == 0
+    assert trend.where("previous_year IS NULL").count() == firsts.count()
