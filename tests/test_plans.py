@@ -63,3 +63,17 @@ def test_spread_only_splits_inputs_with_fewer_splits_than_cores(spark):
     assert sorted(r[0] for r in spread(single).collect()) == list(range(100))
     many = spark.range(100).repartition(cores * 2)
     assert spread(many) is many
+
+
+def test_copy_run_reads_only_the_key_columns_of_the_history(spark):
+    from lunchlens.plans.ingest import new_review_versions
+
+    plan = plan_of(new_review_versions(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<id:bigint,created_at:timestamp>" in plan
+
+
+def test_word_lists_regroup_without_the_menu_text(spark):
+    lines = plan_of(M.tokenized_menus(spark, data_dir("sf0.001"))).splitlines()
+    starts = [i for i, line in enumerate(lines) if line.startswith("(") and line.endswith("ObjectHashAggregate")]
+    keys = [next(line for line in lines[i:] if line.startswith("Keys")) for i in starts]
+    assert keys and all("_row_xx" in k and "menu_raw" not in k for k in keys)
