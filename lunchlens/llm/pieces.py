@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ from lunchlens.llm.text import schema_with
 
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-SLICE_CHARACTERS = 8 << 20
-MAX_CACHED = 2_000_000  # chunks whose ids a Python worker remembers
+SLICE_CHARACTERS = 2 << 20
+INDEX_CHARACTERS = 200_000  # of new chunks that are indexed together
+MAX_CACHED = 300_000  # chunks whose ids a Python worker remembers, the first that it met
 NEVER = 1 << 40
 
 
@@ -113,10 +115,6 @@ class PieceModel:
             a, b, todo = np.where(undo_a, self.right[a], a)[on], np.where(undo_a, b, self.left[b])[on], todo[on]
         return fits
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids. Bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
-
 
 def find_pieces(codes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Every place where a piece occurs in a text: positions and piece numbers.
@@ -127,7 +125,7 @@ def find_pieces(codes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.nd
     longest = max(map(len, pieces))
     bits = int(len(letters)).bit_length()
     width = 62 // bits  # characters that fit one number
-    columns = longest // width + 1  # with room for one character more, so that a piece is below its continuations
+    columns = -(-longest // width)
     padded = np.concatenate((text, np.zeros(width * columns, dtype=np.int64)))
     packed = np.zeros(len(padded) - width + 1, dtype=np.int64)
     for k in range(width):
@@ -136,13 +134,13 @@ def find_pieces(codes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.nd
     suffixes = np.lexsort(keys[::-1])
     keys = [k[suffixes] for k in keys]
 
-    known = set(letters.tolist())
-    some = np.array([i for i, p in enumerate(pieces) if all(ord(c) + 1 in known for c in p)], dtype=np.int64)
-    size = np.array([len(pieces[i]) for i in some], dtype=np.int64)
-    points = np.frombuffer("".join(pieces[i] for i in some).encode("utf-32-le"), dtype="<u4").astype(np.int64) + 1
+    points = np.frombuffer("".join(pieces).encode("utf-32-le"), dtype="<u4").astype(np.int64) + 1
+    size = np.array([len(p) for p in pieces])
+    known = np.logical_and.reduceat(np.isin(points, letters), np.cumsum(size) - size)
+    points, some, size = points[np.repeat(known, size)], np.flatnonzero(known), size[known]
     cell = np.repeat(np.arange(len(some)) * width * columns - (np.cumsum(size) - size), size) + np.arange(len(points))
     bounds = []
-    for rest in (0, (1 << bits) - 1):  # the first suffix not below the piece, and not below all its continuations
+    for rest in (0, (1 << bits) - 1):  # the first suffix not below the piece, and the first past its continuations
         table = np.full(len(some) * width * columns, rest, dtype=np.int64)
         table[cell] = np.searchsorted(letters, points)
         table = table.reshape(len(some), columns, width)
@@ -155,6 +153,7 @@ def find_pieces(codes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.nd
                 here = key[middle]
                 below |= same & (here < want)
                 same &= here == want
+            below |= same & (rest > 0)
             move = low < high
             low, high = np.where(move & below, middle + 1, low), np.where(move & ~below, middle, high)
         bounds.append(low)
@@ -243,20 +242,26 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and how many each has."""
-        if len(self.number) > MAX_CACHED:
-            self.number, self.ids, self.size = Numbering(), self.ids[:0], self.size[:0]
         number, known, places, counts = self.number, len(self.number), [], []
         for text in texts:
             chunks = CHUNK.findall(SPACE + text.replace(" ", SPACE)) if text else []
             places += map(number.__getitem__, chunks)
             counts.append(len(chunks))
-        if len(number) > known:
-            ids, size = encode_chunks(self.model, list(number)[known:])
-            self.ids, self.size = np.concatenate((self.ids, ids.astype(np.int32))), np.concatenate((self.size, size))
+        new = list(islice(number, known, None))
+        bounds = np.searchsorted(np.cumsum([len(c) for c in new]), np.arange(0, sum(map(len, new)), INDEX_CHARACTERS))
+        parts = [encode_chunks(self.model, new[a:b]) for a, b in pairwise([*np.unique(bounds).tolist(), len(new)]) if a < b]
+        if parts:
+            self.ids = np.concatenate([self.ids, *(ids.astype(np.int32) for ids, _ in parts)])
+            self.size = np.concatenate([self.size, *(size for _, size in parts)])
         places = np.array(places, dtype=np.int64)
         start, size = (np.cumsum(self.size) - self.size)[places], self.size[places]
         total = np.concatenate(([0], np.cumsum(size)))
         ids = self.ids[np.repeat(start - total[:-1], size) + np.arange(total[-1])]
+        if len(number) > MAX_CACHED:  # frequent chunks come early, so the last ones go
+            for _ in range(len(number) - MAX_CACHED):
+                number.popitem()
+            self.size = self.size[:MAX_CACHED].copy()
+            self.ids = self.ids[: self.size.sum()].copy()
         return ids, np.diff(total[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))])
 
 
@@ -300,13 +305,12 @@ def decode_ids(tokens: DataFrame, model: PieceModel) -> DataFrame:
     """``tokens`` with ``decoded``, the text of ``token_ids``, in place of a column of that name.
 
     This is the text that was encoded, except that the character U+2581 comes back as a space.
-    Missing ids have a missing text.
-    """
-    tokens = tokens.drop("decoded")
-    return tokens.mapInArrow(partial(_decode, surface=model), schema_with(tokens, "decoded string"))
-
+    Bytes that are no UTF-8 become replacement characters. Missing ids have a missing text.
 
-def _decode(batches: Iterator[pa.RecordBatch], surface: PieceModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [None if ids is None else surface.decode(ids) for ids in batch.column("token_ids").to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+    Pieces are looked up in an array that Spark makes once from one string; they are joined as
+    hexadecimal digits, since a piece may be a part of a character.
+    """
+    surface = F.split(F.lit(",".join(s.hex() for s in model.surface)), ",")
+    text = F.unhex(F.array_join(F.transform("token_ids", lambda i: F.get(surface, i)), ""))
+    # the space that encoding puts before a text goes
+    return tokens.withColumn("decoded", F.substring(F.make_valid_utf8(text.cast("string")), 2, 2**31 - 1))
