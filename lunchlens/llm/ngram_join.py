@@ -33,7 +33,6 @@ from lunchlens.sources.storage import new_run_dir
 from lunchlens.sources.tables import store_and_reload
 
 TASK_NGRAMS = 4_000_000  # most n-grams of one block that one task holds at a time
-SPARE_PARTS = 1  # parts beyond the least number, so that empty parts need not count as equal
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -140,7 +139,9 @@ class Levels:
         top = np.array(self.least[1:], dtype=np.int64) - 1
         # most n-grams in which sets link, the smaller of them in the range
         self.differ = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
-        self.parts = np.where(self.differ > 0, self.differ + 1 + SPARE_PARTS, 0)
+        # parts beyond the least number let sets with a few empty parts do without these
+        self.spare = 2 + self.differ // 12
+        self.parts = np.where(self.differ > 0, self.differ + 1 + self.spare, 0)
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.least, sizes, side="right") - 1
@@ -180,8 +181,9 @@ def _part_keys(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
                 filled = np.bincount(slot, minlength=n) > 0
                 of = np.repeat(np.arange(len(ids)), parts)
                 empty = parts - np.bincount(of[filled], minlength=len(ids))
-                # equal parts of two sets may all be empty only where there are many of them
-                sent = filled | (empty > SPARE_PARTS)[of]
+                # similar sets have more equal parts than there are spare ones, so one of them is not
+                # empty unless a set has still more empty parts
+                sent = filled | (empty > levels.spare[np.maximum(level, 0)])[of]
                 name = (np.arange(n) - base[of]).astype(np.uint64) * np.uint64(4096) + level[of].astype(np.uint64)
                 keys = mix(_sums(value, slot, n) + mix(name))
                 yield pa.RecordBatch.from_arrays(
