@@ -1,7 +1,7 @@
 """Running a caller-supplied language model over text on the executors.
 
 Some analysers (a morphological model, a tagger) cannot be expressed with built-in
-functions. ``analyze_text`` runs one with ``mapInPandas``: the model is built once per
+functions. ``analyze_text`` runs one with ``mapInArrow``: the model is built once per
 task from a picklable factory and applied to each text of each Arrow batch, so texts are
 analysed in parallel where they are stored and nothing is collected to the driver.
 """
@@ -11,9 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 Analyzer = Callable[[str], list[str]]
@@ -22,91 +21,22 @@ Analyzer = Callable[[str], list[str]]
 def analyze_text(df: DataFrame, text: str, make_analyzer: Callable[[], Analyzer], output: str = "lemmas") -> DataFrame:
     """``df`` plus ``output``: the analyser's ordered word list for each ``text`` value.
 
-    ``make_analyzer`` is called once per task on the executor; a NULL text gives NULL.
+    ``make_analyzer`` is called once per task on the executor; a NULL text gives NULL. Only the
+    text is turned into Python values, so the other columns may hold any value.
     """
     schema = T.StructType([*df.schema.fields, T.StructField(output, T.ArrayType(T.StringType()))])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         analyzer = make_analyzer()
         for batch in batches:
-            batch[output] = [None if t is None else list(analyzer(t)) for t in batch[text]]
-            yield batch
+            words = [None if t is None else list(analyzer(t)) for t in batch.column(text).to_pylist()]
+            columns = [*batch.columns, pa.array(words, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, output])
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
-def _analyzer_builder() -> Callable[[dict[str, str], set[str]], Analyzer]:
-    """The stand-in analyser's constructor, made as a local function.
-
-    Closures over it are pickled by value, so tasks can run the analyser without
-    importing this package.
-    """
-
-    def build(known: dict[str, str], stops: set[str]) -> Analyzer:
-        token_pattern = re.compile(r"\w+")
-
-        def analyze(text: str) -> list[str]:
-            out = []
-            for token in token_pattern.findall(text):
-                if token in stops or token.isdigit():
-                    continue
-                lemma = known.get(token)
-                out.append(lemma.lower() if lemma is not None else token)
-            return out
-
-        return analyze
-
-    return build
-
-
-def lexicon_model(lexicon_path: str, stop_words_path: str) -> Callable[[], Analyzer]:
-    """The stand-in language model, loaded by each task from its files like a model would be.
-
-    Tokens are runs of word characters (letters of any script and digits); a token in
-    the stop list or made only of digits is dropped; any other token becomes its
-    lower-cased lemma when the lexicon has one and stays as it is otherwise. Each task
-    reads the lexicon (``surface``, ``lemma``) and stop list (``word``) Parquet files
-    itself, so they never pass through the Spark driver; the paths must be readable from
-    the executors, as a model file would be.
-    """
-
-    build = _analyzer_builder()
-
-    def make() -> Analyzer:
-        import pyarrow.parquet as pq
-
-        def readable(path: str) -> str:
-            return path.removeprefix("file://") if path.startswith("file://") else path.removeprefix("file:")
-
-        lexicon = pq.read_table(readable(lexicon_path), columns=["surface", "lemma"]).to_pydict()
-        known = {s: m for s, m in zip(lexicon["surface"], lexicon["lemma"]) if s is not None and m is not None}
-        stops = set(pq.read_table(readable(stop_words_path), columns=["word"]).column("word").to_pylist())
-        return build(known, stops)
-
-    return make
-
-
-def lexicon_analyzer_factory(
-    spark: SparkSession, lexicon: DataFrame, stop_words: DataFrame, max_entries: int = 5_000_000
-) -> Callable[[], Analyzer]:
-    """The stand-in language model of ``lexicon_model``, built from DataFrames instead of files.
-
-    The lexicon and stop list reach the executors as broadcast variables. They are fixed
-    reference tables; their sizes are checked against ``max_entries`` before they are
-    collected, and larger ones should use the join-based word pipeline. The analyser is
-    a closure, so tasks need only the standard library to run it.
-    """
-    lemmas = lexicon.where(F.col("lemma").isNotNull()).select("surface", "lemma")
-    stops = stop_words.select("word")
-    for name, table in (("lexicon", lemmas), ("stop list", stops)):
-        if table.limit(max_entries + 1).count() > max_entries:
-            raise ValueError(f"{name} has more than {max_entries} entries; use the join-based pipeline")
-    lemma_map = spark.sparkContext.broadcast({r["surface"]: r["lemma"] for r in lemmas.toLocalIterator()})
-    stop_set = spark.sparkContext.broadcast({r["word"] for r in stops.toLocalIterator()})
-
-    build = _analyzer_builder()
-
-    def make() -> Analyzer:
-        return build(lemma_map.value, stop_set.value)
-
-    return make
+def word_splitter() -> Analyzer:
+    """The simplest analyser: runs of letters and digits, without those that are only digits."""
+    words = re.compile(r"\w+")
+    return lambda text: [word for word in words.findall(text) if not word.isdigit()]

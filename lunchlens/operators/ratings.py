@@ -72,8 +72,3 @@ def order_by_period(stats: DataFrame) -> DataFrame:
     """Ascending by year, then month where present."""
     keys = [c for c in ("year", "month") if c in stats.columns]
     return stats.orderBy(*keys)
-
-
-def shares_from_counts(counts: DataFrame) -> DataFrame:
-    """Recompute the shares of a table that holds only counts."""
-    return counts.select("*", *reaction_shares())

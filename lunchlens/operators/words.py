@@ -58,9 +58,10 @@ def restaurant_vocabulary(words_all: DataFrame, group: str = "restaurant_name")
     )
 
 
-def restaurant_vocabulary_estimate(words_all: DataFrame, group: str = "restaurant_name", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct words per group."""
-    return words_all.groupBy(group).agg(F.approx_count_distinct("word", rsd).alias("distinct_words_estimate"))
+def restaurant_vocabulary_estimate(words_all: DataFrame, group: str = "restaurant_name", log_buckets: int = 14) -> DataFrame:
+    """Estimate of the distinct words per group from a sketch that is exact for small vocabularies."""
+    sketch = F.hll_sketch_agg("word", F.lit(log_buckets))
+    return words_all.groupBy(group).agg(F.hll_sketch_estimate(sketch).alias("distinct_words_estimate"))
 
 
 def lexicon_coverage(words_all: DataFrame, group: str = "restaurant_name") -> DataFrame:

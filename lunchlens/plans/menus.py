@@ -19,13 +19,12 @@ from lunchlens.functions.text import (
     drop_domain_words,
 )
 from lunchlens.operators import menus as M
-from lunchlens.operators.analysis import analyze_text, lexicon_model
-from lunchlens.operators.partitioning import spread
+from lunchlens.operators.analysis import analyze_text, word_splitter
 from lunchlens.operators import words as W
 from lunchlens.operators.tokens import menu_words, tokenized_menus as tokenize_menus, with_menu_clean, with_tokens
 from lunchlens.sources.schemas import MENU_COLUMNS
 from lunchlens.sources.storage import new_run_dir
-from lunchlens.sources.tables import read_table, table_path
+from lunchlens.sources.tables import read_table
 from lunchlens.sources.versions import VersionedTables
 
 # Prefixes of the chart titles ("Ravintola" is Finnish for restaurant).
@@ -41,8 +40,8 @@ def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _complete_for_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete menus spread over all cores before CPU-heavy text work."""
-    return spread(_complete(spark, tables_dir))
+    """Complete menus, for text work."""
+    return _complete(spark, tables_dir)
 
 
 def _lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -195,7 +194,7 @@ def build_menu_word_cloud(menus: DataFrame, lexicon: DataFrame, stop_words: Data
     tables = VersionedTables(output_dir)
     tables.ensure(spark)
     epoch = tables.next_epoch(spark)
-    complete = spread(M.complete_menus(menus))
+    complete = M.complete_menus(menus)
     paths = {}
     paths["tokenized_menus"], tokenized = tables.store(
         tokenize_menus(complete, lexicon, stop_words), "tokenized_menus", epoch
@@ -233,24 +232,19 @@ def analyzed_menus(menus: DataFrame, make_analyzer, domain_words=None) -> DataFr
     lexicon pipeline.
     """
     domain = list(domain_words or DOMAIN_STOP_WORDS)
-    cleaned = with_menu_clean(spread(M.complete_menus(menus)))
+    cleaned = with_menu_clean(M.complete_menus(menus))
     analyzed = analyze_text(cleaned, "menu_clean", make_analyzer, "lemmas")
     kept = drop_domain_words(drop_blank_tokens(F.col("lemmas")), domain)
     return analyzed.select(*MENU_COLUMNS, kept.alias("lemmas"))
 
 
-def _default_analyzer(tables_dir: str):
-    return lexicon_model(table_path(tables_dir, "lemma_lexicon"), table_path(tables_dir, "stop_words"))
-
-
 def menu_text_analysis(spark: SparkSession, tables_dir: str, make_analyzer=None) -> DataFrame:
     """Ordered base-form words of each usable, complete menu version from a language model.
 
-    Without ``make_analyzer`` a lexicon-backed stand-in model is used, loaded by each
-    task from the lexicon and stop-word files.
+    ``make_analyzer`` makes the model in each task. Without it words are only split and
+    numbers dropped, which needs no model file.
     """
-    factory = make_analyzer or _default_analyzer(tables_dir)
-    return analyzed_menus(read_table(spark, tables_dir, "menus_bronze"), factory)
+    return analyzed_menus(read_table(spark, tables_dir, "menus_bronze"), make_analyzer or word_splitter)
 
 
 def model_word_frequencies(spark: SparkSession, tables_dir: str, make_analyzer=None, k: int = TOP_WORDS) -> DataFrame:

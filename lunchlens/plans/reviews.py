@@ -83,6 +83,26 @@ def apply_review_deletes(spark: SparkSession, tables_dir: str, delete_when: Colu
     return visible_rows(mark_deletes(_silver(spark, tables_dir), delete_when))
 
 
+def review_reaction_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid version of a review whose reaction differs from the version before it.
+
+    Exact copies count once. Shows how often users change their mind, and to what.
+    """
+    order = ["created_at", "user_id", "message_id", "reaction_type", "restaurant_name"]
+    versions = Window.partitionBy("id").orderBy(*order)
+    before = lambda c: F.lag(c).over(versions).alias(f"previous_{c}")
+    pairs = clean_reviews(_bronze(spark, tables_dir)).distinct().select("*", before("reaction_type"), before("created_at"))
+    changes = pairs.where(F.col("reaction_type") != F.col("previous_reaction_type"))
+    return changes.select(
+        "id",
+        F.row_number().over(versions).alias("change_number"),
+        F.col("previous_reaction_type").alias("previous_reaction"),
+        "reaction_type",
+        "previous_created_at",
+        "created_at",
+    )
+
+
 def superseded_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid versions that lost to a newer version of their review, with the winner's stamp."""
     clean = clean_reviews(_bronze(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lunchlens.operators.analysis import analyze_text
+from lunchlens.operators.analysis import analyze_text, word_splitter
 
 
 def make_upper_splitter():
@@ -21,25 +21,7 @@ def test_analyser_output_keeps_rows_and_null_text(spark):
     assert out.columns == ["id", "text", "words"]
 
 
-def test_lexicon_model_refuses_a_lexicon_over_its_size_bound(spark):
-    import pytest
-
-    from lunchlens.operators.analysis import lexicon_analyzer_factory
-    from tests import small_tables as S
-
-    with pytest.raises(ValueError):
-        lexicon_analyzer_factory(spark, S.lexicon(spark), S.stop_words(spark), max_entries=1)
-    make = lexicon_analyzer_factory(spark, S.lexicon(spark), S.stop_words(spark))
-    assert make()("leipää ja 12 lohikeittoa kala") == ["leipä", "lohikeitto", "kala"]
-
-
-def test_file_loaded_model_matches_the_broadcast_model(spark, scratch_dir):
-    from lunchlens.operators.analysis import lexicon_analyzer_factory, lexicon_model
-    from tests import small_tables as S
-
-    S.lexicon(spark).write.parquet(f"{scratch_dir}/lexicon")
-    S.stop_words(spark).write.parquet(f"{scratch_dir}/stops")
-    text = "leipää ja 12 lohikeittoa kala"
-    from_files = lexicon_model(f"{scratch_dir}/lexicon", f"{scratch_dir}/stops")()
-    broadcast = lexicon_analyzer_factory(spark, S.lexicon(spark), S.stop_words(spark))()
-    assert from_files(text) == broadcast(text) == ["leipä", "lohikeitto", "kala"]
+def test_other_columns_may_hold_any_value(spark):
+    df = spark.sql("SELECT timestamp'9999-12-31 23:59:59' AS stamp, 'kala 12 keitto' AS text")
+    out = analyze_text(df, "text", word_splitter)
+    assert out.where("stamp = timestamp'9999-12-31 23:59:59'").select("lemmas").collect() == [(["kala", "keitto"],)]

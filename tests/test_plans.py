@@ -54,17 +54,6 @@ def test_statistics_read_only_review_columns(spark):
     assert "ReadSchema: struct<id:bigint,user_id:bigint,message_id:bigint,reaction_type:string,created_at:timestamp,restaurant_name:string>" in plan
 
 
-def test_spread_only_splits_inputs_with_fewer_splits_than_cores(spark):
-    from lunchlens.operators.partitioning import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    single = spark.range(100).coalesce(1)
-    assert spread(single).rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread(single).collect()) == list(range(100))
-    many = spark.range(100).repartition(cores * 2)
-    assert spread(many) is many
-
-
 def test_copy_run_reads_only_the_key_columns_of_the_history(spark):
     from lunchlens.plans.ingest import new_review_versions
 

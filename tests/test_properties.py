@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
+import unicodedata
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -46,11 +46,30 @@ def test_latest_version_matches_brute_force_in_any_order(spark, rows):
     assert forward == backward == want
 
 
-def _python_tokens(text: str) -> list[str]:
-    text = re.sub(r"http\S+", "", text)
-    text = re.sub(r"\s*\([^)]*\)", " ", text)
-    text = re.sub(r"[^a-zA-ZäÄöÖåÅ\d]", " ", text)
-    return text.lower().split(" ")
+def _kept(character: str) -> bool:
+    return character in "äÄöÖåÅ" or (character.isascii() and character.isalpha()) or unicodedata.category(character) == "Nd"
+
+
+def _words_outside(text: str) -> list[str]:
+    """Words of a text read character by character, passing over links and closed brackets."""
+    outside, at = [], 0
+    while at < len(text):
+        if text.startswith("http", at) and not text[at + 4 : at + 5].isspace() and at + 4 < len(text):
+            while at < len(text) and not text[at].isspace():
+                at += 1
+        else:
+            outside.append(text[at])
+            at += 1
+    words, at = [""], 0
+    while at < len(outside):
+        if outside[at] == "(" and ")" in outside[at:]:
+            at = outside.index(")", at)
+        if _kept(outside[at]):
+            words[-1] += outside[at].lower()
+        else:
+            words.append("")
+        at += 1
+    return [word for word in words if word]
 
 
 # Characters for generated menu text: letters, Nordic and other accented letters, ASCII
@@ -60,22 +79,17 @@ TEXT_ALPHABET = list("abcXYZäÖåéü019٣ \t\n\r()http:/.,-€") + [" ", " 
 
 @settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts=st.lists(st.text(alphabet=TEXT_ALPHABET, max_size=40), min_size=1, max_size=20))
-def test_tokens_match_python_regular_expressions(spark, texts):
+def test_tokens_match_a_character_walk(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r["tokens"] for r in df.select(tokenize(normalize_menu_text(F.col("t"))).alias("tokens")).collect()]
-    want = [[w for w in _python_tokens(t) if w] for t in texts]
+    want = [_words_outside(t) for t in texts]
     assert got == want
 
 
-def _python_clean_words(text: str) -> list[str]:
-    pieces = [p for p in re.split(r"\s+", text) if p.strip() and p != ","]
-    stripped = [re.sub(r"[^a-zA-ZäÄöÖåÅ\d]", "", p) for p in pieces]
-    return [p for p in stripped if p]
-
-
 @settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts=st.lists(st.text(alphabet=TEXT_ALPHABET, max_size=40), min_size=1, max_size=20))
-def test_clean_words_match_python_regular_expressions(spark, texts):
+def test_clean_words_match_a_character_walk(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r["w"] for r in df.select(clean_words(F.col("t")).alias("w")).collect()]
-    assert got == [_python_clean_words(t) for t in texts]
+    bare = [["".join(filter(_kept, word)) for word in t.split()] for t in texts]
+    assert got == [[word for word in words if word] for words in bare]

@@ -10,7 +10,7 @@ from lunchlens.functions.quality import review_rules
 from lunchlens.operators import ratings
 from lunchlens.operators.changes import mark_deletes, superseded_rows, visible_rows
 from lunchlens.operators.quality import rejected_rows, rule_failure_counts
-from lunchlens.plans.reviews import clean_reviews, current_reviews
+from lunchlens.plans.reviews import clean_reviews, current_reviews, review_reaction_changes
 from tests import small_tables as S
 
 
@@ -119,3 +119,29 @@ def test_single_rules_as_filters(spark):
     assert expect_valid_info(df).count() == 10
     assert expect_valid_review(df).count() == 10
     assert expect_valid_review(df, ["LIKE"]).count() == 1
+
+
+def test_reaction_changes_skip_invalid_versions_and_copies(spark, scratch_dir):
+    rows = [
+        (1, 10, 100, "like", "2024-01-01 10:00:00", "sulo"),
+        (1, 10, 100, "LIKE", "2024-01-02 10:00:00", "sulo"),  # invalid
+        (1, 10, 100, "like", "2024-01-03 10:00:00", "sulo"),
+        (1, 10, 100, "dislike", "2024-01-04 10:00:00", "sulo"),
+        (1, 10, 100, "dislike", "2024-01-04 10:00:00", "sulo"),  # an exact copy
+        (1, 10, 100, "like", "2024-01-05 10:00:00", "sulo"),
+        (2, 11, 100, "neutral", "2024-01-01 10:00:00", "sulo"),
+        (3, 11, 100, "like", "2024-01-01 10:00:00", "sulo"),  # a tie, told apart by user
+        (3, 12, 100, "dislike", "2024-01-01 10:00:00", "sulo"),
+    ]
+    S.reviews(spark, rows).write.parquet(f"{scratch_dir}/reviews_bronze.parquet")
+    got = review_reaction_changes(spark, scratch_dir).orderBy("id", "change_number").drop("previous_created_at", "created_at")
+    assert [tuple(r) for r in got.collect()] == [(1, 1, "like", "dislike"), (1, 2, "dislike", "like"), (3, 1, "like", "dislike")]
+
+
+def test_vocabulary_estimate_is_exact_for_small_groups(spark):
+    from lunchlens.operators.words import restaurant_vocabulary_estimate
+
+    words = [(f"r{n}-{k}", f"w{k}-{i}") for n in (1, 19) for k in range(200) for i in range(n)] + [("none", None)]
+    df = spark.createDataFrame(words, "restaurant_name string, word string")
+    got = {r[0]: r[1] for r in restaurant_vocabulary_estimate(df).collect()}
+    assert got == {name: int(name[1:].split("-")[0]) if name != "none" else 0 for name, _ in words}
