@@ -13,8 +13,10 @@ has three steps, none of which compares all pairs of documents:
    (the DivideSkip method). Documents already linked through others are not tried again.
 3. **Groups.** Linked documents and exact copies are joined to groups.
 
-A block larger than a task should hold is cut into fragments, and each pair of fragments is
-searched by a task of its own, so no link is lost.
+A part may consist of a passage that many unrelated documents share, which ties them into one
+large block. Such blocks are split again by their rarest shared n-grams. What is then still
+larger than a task should hold is cut into fragments, and each pair of fragments is searched by
+a task of its own, so no link is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lunchlens.llm.groups import connected_groups
+from lunchlens.llm.text import small
 from lunchlens.llm.words import Shingles, Words, mix, text_slices
 from lunchlens.sources.storage import new_run_dir
 from lunchlens.sources.tables import store_and_reload
@@ -58,6 +61,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         partial(_part_keys, words=words, percent=percent), "doc_id long, key long"
     )
     blocks = connected_groups(_meeting(keys), f"{folder}/blocks")
+    blocks = _split_large(texts, sets, blocks, words, percent, f"{folder}/split")
     links = _search(texts, sets, blocks, words, percent)
 
     copies = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -81,6 +85,38 @@ def _meeting(keys: DataFrame) -> DataFrame:
     return keys.select(least.alias("a"), F.col("doc_id").alias("b")).where("a < b")
 
 
+def _split_large(texts: DataFrame, sets: DataFrame, blocks: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """``blocks``, with those too large for one task made anew from the n-grams that can link their sets.
+
+    A set links with none that shares fewer than ``least`` of its n-grams. So of the n-grams that it
+    shares with any set, in an order that all sets follow, two linked sets have one in common
+    before the last ``least`` - 1 of either. With the rarest first, a passage that many documents
+    hold comes last and ties no sets together unless it makes up most of them.
+    """
+    sizes = sets.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("node"))
+    sized = blocks.join(sizes.agg(F.min("n_shingles").alias("size"), F.sum("n_shingles").alias("held")), "node")
+    totals = sized.groupBy("group").agg((F.sum("held") * 2 > TASK_NGRAMS).alias("large"))
+    sized = store_and_reload(sized.join(totals, "group").select("node", "group", "size", "large"), f"{folder}/sized")
+
+    least = F.expr(f"(size * {percent} + 99) div 100")
+    members = sized.where("large").select(F.col("node").alias("doc_id"), least.alias("least"))
+    ngrams = texts.join(small(members, 32), "doc_id").select("doc_id", "text").mapInArrow(partial(_ngrams, words=words), "doc_id long, ngram long")
+    counts = store_and_reload(ngrams.groupBy("ngram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{folder}/counts")
+    shared = ngrams.join(counts, "ngram").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("n", "ngram"))).alias("shared"))
+    shared = shared.join(members, "doc_id").where("size(shared) >= least")
+    first = F.slice("shared", F.lit(1), (F.size("shared") - F.col("least") + 1).cast("int"))
+    keys = shared.select("doc_id", F.explode(first).alias("first")).select("doc_id", F.col("first.ngram").alias("key"))
+    return sized.where("NOT large").select("node", "group").unionByName(connected_groups(_meeting(keys), f"{folder}/blocks"))
+
+
+def _ngrams(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, texts in text_slices(batch.column("text")):
+            values, sizes = _sets(texts, words)
+            ids = np.repeat(batch.column("doc_id").to_numpy()[first : first + len(texts)], sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values.view(np.int64))], ["doc_id", "ngram"])
+
+
 def _search(texts: DataFrame, sets: DataFrame, blocks: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) found within blocks, enough of them to connect all linked documents."""
     sizes = blocks.join(sets.select("doc_id", "n_shingles"), blocks["node"] == sets["doc_id"]).groupBy("group")
