@@ -31,12 +31,16 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def version_counts(reviews: DataFrame) -> DataFrame:
-    """Per non-NULL id: versions, distinct stamps, first and last stamp, distinct reactions."""
+    """Per non-NULL id: versions, distinct stamps, first and last stamp, distinct reactions.
+
+    Copies are counted first, so that the distinct counts see each version once.
+    """
+    versions = reviews.where(F.col("id").isNotNull()).groupBy("id", "created_at", "reaction_type")
     return (
-        reviews.where(F.col("id").isNotNull())
+        versions.agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("versions"),
+            F.sum("_copies").alias("versions"),
             F.count_distinct("created_at").alias("distinct_stamps"),
             F.min("created_at").alias("first_created_at"),
             F.max("created_at").alias("last_created_at"),

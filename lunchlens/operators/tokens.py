@@ -4,11 +4,11 @@ Per menu: normalize the text, split it into tokens, drop stop words and all-digi
 replace each token by its lower-cased lemma when the lexicon knows it, then drop blank
 results and the domain stop words.
 
-The lexicon and stop-word lookups are equi-joins on the exploded tokens. Spark broadcasts
-a side only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-otherwise shuffles both sides on the token, so a lexicon of any size works. Word
-statistics aggregate the exploded rows directly; only jobs that need each menu's list
-regroup them, keyed by a hash of the whole menu row so that the text itself never
+Stop list and lexicon are looked up with one equi-join on the token. Spark broadcasts the
+lookup table only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
+and otherwise shuffles both sides, so a lexicon of any size works. Word statistics count
+the tokens first and look up only the distinct ones; jobs that need each menu's list
+regroup its words, keyed by a hash of the whole menu row so that the text itself never
 travels with each token.
 """
 
@@ -40,52 +40,47 @@ def with_tokens(menus: DataFrame, name: str = "tokens") -> DataFrame:
     return menus.withColumn(name, tokenize(normalize_menu_text(F.col("menu_raw"))))
 
 
-def menu_words(
-    menus: DataFrame,
-    lexicon: DataFrame,
-    stop_words: DataFrame,
-    keep: list[str],
-    domain_words: list[str] = DOMAIN_STOP_WORDS,
-    keep_empty: bool = False,
-) -> DataFrame:
-    """One row per token of each menu: ``keep`` columns, ``pos``, ``token``, flags and ``word``.
+def base_forms(rows: DataFrame, lexicon: DataFrame, stop_words: DataFrame, domain_words: list[str] = DOMAIN_STOP_WORDS) -> DataFrame:
+    """``rows`` plus what becomes of each ``token``: ``content``, ``known`` and ``word``.
 
     ``content`` is TRUE for tokens that are neither stop words nor all digits, ``known``
-    when the lexicon has a lemma for the token, and ``word`` is the final base form, or
-    NULL where the token is dropped. Without ``keep_empty`` only rows with a word remain,
-    and stop words and numbers are dropped before the lexicon join so that it sees fewer
-    rows; with it every menu keeps at least one row (a NULL token when it has none), so
-    groups without words still appear in aggregates.
+    when the lexicon has a lemma for such a token, and ``word`` is the final base form, or
+    NULL where the token is dropped. Stop list and lexicon form one lookup table, so the
+    rows are joined once and adaptive execution can split a frequent token.
     """
-    tokens = tokenize(normalize_menu_text(F.col("menu_raw")))
-    explode = F.posexplode_outer(tokens) if keep_empty else F.posexplode(tokens)
-    rows = menus.select(*keep, explode.alias("pos", "token"))
-    token = F.col("token")
-    lemmas = lexicon.where(F.col("lemma").isNotNull()).select(
-        F.col("surface").alias("token"), F.col("lemma").alias("_lemma")
+    lemmas = lexicon.select(F.col("surface").alias("token"), F.lower("lemma").alias("_lemma"), F.lit(False).alias("_stop"))
+    stops = stop_words.select(F.col("word").alias("token"), F.lit(None).cast("string").alias("_lemma"), F.lit(True).alias("_stop"))
+    lookup = lemmas.union(stops).groupBy("token").agg(F.max("_lemma").alias("_lemma"), F.max("_stop").alias("_stop"))
+    token, lemma = F.col("token"), F.col("_lemma")
+    content = token.isNotNull() & ~F.coalesce("_stop", F.lit(False)) & ~F.coalesce(is_digits(token), F.lit(False))
+    base = F.coalesce(lemma, token)
+    word = F.when(content & ~is_blank(base) & ~base.isin(*domain_words), base)
+    return rows.join(lookup, "token", "left").select(
+        *rows.columns, content.alias("content"), (content & lemma.isNotNull()).alias("known"), word.alias("word")
     )
 
-    if keep_empty:
-        stops = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("_stop"))
-        rows = rows.join(stops, "token", "left")
-        content = token.isNotNull() & F.col("_stop").isNull() & ~is_digits(token)
-        rows = rows.select(*keep, "pos", "token", F.coalesce(content, F.lit(False)).alias("content"))
-    else:
-        rows = rows.join(stop_words.select(F.col("word").alias("token")), "token", "left_anti")
-        rows = rows.where(~is_digits(token)).select(*keep, "pos", "token", F.lit(True).alias("content"))
-
-    rows = rows.join(lemmas, "token", "left")
-    base = F.when(F.col("content"), F.coalesce(F.lower(F.col("_lemma")), token))
-    rows = rows.select(
-        *keep, "pos", "token", "content", (F.col("content") & F.col("_lemma").isNotNull()).alias("known"), base.alias("_base")
-    )
-    base = F.col("_base")
-    word = F.when(~is_blank(base) & ~base.isin(*domain_words), base)
-    if keep_empty:
-        return rows.select(*keep, "pos", "token", "content", "known", word.alias("word"))
-    return rows.where(~is_blank(base) & ~base.isin(*domain_words)).select(
-        *keep, "pos", "token", "content", "known", base.alias("word")
-    )
+
+def menu_words(
+    menus: DataFrame, lexicon: DataFrame, stop_words: DataFrame, keep: list[str], domain_words: list[str] = DOMAIN_STOP_WORDS
+) -> DataFrame:
+    """One row per word of each menu: ``keep`` columns, its position ``pos`` and ``word``."""
+    tokens = tokenize(normalize_menu_text(F.col("menu_raw")))
+    rows = menus.select(*keep, F.posexplode(tokens).alias("pos", "token")).where(~is_digits(F.col("token")))
+    return base_forms(rows, lexicon, stop_words, domain_words).where("word IS NOT NULL").select(*keep, "pos", "word")
+
+
+def word_counts(
+    menus: DataFrame, lexicon: DataFrame, stop_words: DataFrame, group: list[str], domain_words: list[str] = DOMAIN_STOP_WORDS
+) -> DataFrame:
+    """How often each token occurs per ``group``, with its base form (see ``base_forms``).
+
+    Tokens are counted before they are looked up, so the lookup sees each distinct token of a
+    group once, however frequent it is. Several tokens may share a ``word``: sum their
+    ``occurrences``. A menu without tokens counts as one NULL token, so every group has a row.
+    """
+    tokens = tokenize(normalize_menu_text(F.col("menu_raw")))
+    counted = menus.select(*group, F.explode_outer(tokens).alias("token")).groupBy(*group, "token")
+    return base_forms(counted.agg(F.count(F.lit(1)).alias("occurrences")), lexicon, stop_words, domain_words)
 
 
 def _with_row_key(menus: DataFrame) -> DataFrame:

@@ -1,20 +1,24 @@
 """Word statistics per restaurant.
 
-Counts aggregate exploded word rows with map-side combining, so a restaurant holding a
-large share of all words is reduced before the shuffle. Top-k uses ``row_number`` with a
+Statistics take counted tokens (see ``tokens.word_counts``), which are few even for a
+restaurant holding a large share of all words. Top-k uses ``row_number`` with a
 filter on it, which Spark turns into a group limit applied before and after the shuffle:
 each task forwards at most k rows per restaurant.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def word_frequencies(words: DataFrame, group: str = "restaurant_name") -> DataFrame:
-    """Occurrences of each word per group; repeats and every version count."""
-    return words.groupBy(group, "word").agg(F.count(F.lit(1)).alias("frequency"))
+    """Occurrences of each word per group; repeats and every version count.
+
+    ``words`` has one row per word, or counted tokens with their ``occurrences``.
+    """
+    total = F.sum("occurrences") if "occurrences" in words.columns else F.count(F.lit(1))
+    return words.where("word IS NOT NULL").groupBy(group, "word").agg(total.alias("frequency"))
 
 
 def _rank_window(group: str, count: str) -> Window:
@@ -47,28 +51,27 @@ def vocabulary_size_estimate(words: DataFrame, rsd: float = 0.01) -> DataFrame:
     return words.agg(F.approx_count_distinct("word", rsd).alias("vocabulary_size_estimate"))
 
 
-def restaurant_vocabulary(words_all: DataFrame, group: str = "restaurant_name") -> DataFrame:
-    """Distinct words and word occurrences per group.
-
-    ``words_all`` keeps groups without words (see ``menu_words(keep_empty=True)``); they
-    get 0 and 0.
-    """
-    return words_all.groupBy(group).agg(
-        F.count_distinct("word").alias("distinct_words"), F.count("word").alias("word_count")
+def restaurant_vocabulary(counts: DataFrame, group: str = "restaurant_name") -> DataFrame:
+    """Distinct words and word occurrences per group, 0 and 0 for a group without words."""
+    return counts.groupBy(group).agg(
+        F.count_distinct("word").alias("distinct_words"), _total(F.col("word").isNotNull()).alias("word_count")
     )
 
 
-def restaurant_vocabulary_estimate(words_all: DataFrame, group: str = "restaurant_name", log_buckets: int = 14) -> DataFrame:
+def _total(condition: Column) -> Column:
+    """Occurrences of the tokens that meet ``condition``."""
+    return F.sum(F.when(condition, F.col("occurrences")).otherwise(0))
+
+
+def restaurant_vocabulary_estimate(counts: DataFrame, group: str = "restaurant_name", log_buckets: int = 14) -> DataFrame:
     """Estimate of the distinct words per group from a sketch that is exact for small vocabularies."""
     sketch = F.hll_sketch_agg("word", F.lit(log_buckets))
-    return words_all.groupBy(group).agg(F.hll_sketch_estimate(sketch).alias("distinct_words_estimate"))
+    return counts.groupBy(group).agg(F.hll_sketch_estimate(sketch).alias("distinct_words_estimate"))
 
 
-def lexicon_coverage(words_all: DataFrame, group: str = "restaurant_name") -> DataFrame:
+def lexicon_coverage(counts: DataFrame, group: str = "restaurant_name") -> DataFrame:
     """Per group: content tokens, how many the lexicon knows, and their ratio."""
-    stats = words_all.groupBy(group).agg(
-        F.count_if(F.col("content")).alias("tokens"), F.count_if(F.col("known")).alias("known_tokens")
-    )
+    stats = counts.groupBy(group).agg(_total(F.col("content")).alias("tokens"), _total(F.col("known")).alias("known_tokens"))
     coverage = F.when(F.col("tokens") > 0, F.col("known_tokens") / F.col("tokens"))
     return stats.select(group, "tokens", "known_tokens", coverage.cast("double").alias("coverage"))
 

@@ -35,6 +35,36 @@ def menu_version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def source_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and id, whether the history still agrees with the source.
+
+    ``deleted``: gone from the source; ``pending``: the next copy run appends a version;
+    ``edited``: changed at the source without a new stamp, so copy runs miss it; ``in_sync``.
+    """
+    read = lambda name: read_table(spark, tables_dir, name)
+    reviews = compare_with_history(read("user_reactions"), read("reviews_bronze"), "created_at")
+    menus = compare_with_history(read("menus"), read("menus_bronze"), "timestamp")
+    return reviews.select(F.lit("reviews").alias("table_name"), "*").unionByName(menus.select(F.lit("menus").alias("table_name"), "*"))
+
+
+def compare_with_history(source: DataFrame, history: DataFrame, stamp: str) -> DataFrame:
+    """``id``, ``status``, ``source_rows`` and ``history_rows`` for every non-NULL id of either side.
+
+    Both sides are counted together in three steps, by row, by version and by id. Each combines
+    map-side, so an id with very many rows costs no more than others.
+    """
+    sides = source.select("*", F.lit(1).alias("s"), F.lit(0).alias("h")).unionByName(
+        history.select("*", F.lit(0).alias("s"), F.lit(1).alias("h"))
+    )
+    total = lambda c: F.sum(c).alias(c)
+    rows = sides.where("id IS NOT NULL").groupBy(*source.columns).agg(total("s"), total("h"))
+    versions = rows.groupBy("id", stamp).agg(total("s"), total("h"), F.bool_or((F.col("s") > 0) & (F.col("h") == 0)).alias("edited"))
+    pending = (F.col("s") > 0) & (F.col(stamp).isNull() | (F.col("h") == 0))
+    ids = versions.groupBy("id").agg(total("s"), total("h"), F.bool_or("edited").alias("edited"), F.bool_or(pending).alias("pending"))
+    status = F.when(F.col("s") == 0, "deleted").when(F.col("pending"), "pending").when(F.col("edited"), "edited").otherwise("in_sync")
+    return ids.select("id", status.alias("status"), F.col("s").alias("source_rows"), F.col("h").alias("history_rows"))
+
+
 def restaurant_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restaurant names that differ only in case or surrounding spaces, with their row counts.
 
@@ -116,3 +146,28 @@ SELECT reaction_type, CAST(count(*) AS BIGINT) AS rows,
 FROM reviews_bronze
 WHERE reaction_type IS NULL OR reaction_type NOT IN ('neutral', 'like', 'dislike')
 GROUP BY reaction_type"""
+
+SOURCE_HISTORY_AUDIT_SQL = """
+SELECT 'reviews' AS table_name, id,
+       CASE WHEN (SELECT count(*) FROM user_reactions s WHERE s.id = i.id) = 0 THEN 'deleted'
+            WHEN i.id IN (SELECT id FROM user_reactions s WHERE id IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM reviews_bronze h WHERE h.id = s.id AND h.created_at = s.created_at)) THEN 'pending'
+            WHEN i.id IN (SELECT id FROM user_reactions s WHERE id IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM reviews_bronze h WHERE h.id = s.id AND h.user_id IS NOT DISTINCT FROM s.user_id AND h.message_id IS NOT DISTINCT FROM s.message_id AND h.reaction_type IS NOT DISTINCT FROM s.reaction_type AND h.created_at IS NOT DISTINCT FROM s.created_at AND h.restaurant_name IS NOT DISTINCT FROM s.restaurant_name)) THEN 'edited'
+            ELSE 'in_sync' END AS status,
+       (SELECT count(*) FROM user_reactions s WHERE s.id = i.id) AS source_rows,
+       (SELECT count(*) FROM reviews_bronze h WHERE h.id = i.id) AS history_rows
+FROM (SELECT id FROM user_reactions UNION SELECT id FROM reviews_bronze) i
+WHERE id IS NOT NULL
+UNION ALL
+SELECT 'menus' AS table_name, id,
+       CASE WHEN (SELECT count(*) FROM menus s WHERE s.id = i.id) = 0 THEN 'deleted'
+            WHEN i.id IN (SELECT id FROM menus s WHERE id IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM menus_bronze h WHERE h.id = s.id AND h.timestamp = s.timestamp)) THEN 'pending'
+            WHEN i.id IN (SELECT id FROM menus s WHERE id IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM menus_bronze h WHERE h.id = s.id AND h.date IS NOT DISTINCT FROM s.date AND h.menu_raw IS NOT DISTINCT FROM s.menu_raw AND h.restaurant_name IS NOT DISTINCT FROM s.restaurant_name AND h.timestamp IS NOT DISTINCT FROM s.timestamp)) THEN 'edited'
+            ELSE 'in_sync' END AS status,
+       (SELECT count(*) FROM menus s WHERE s.id = i.id) AS source_rows,
+       (SELECT count(*) FROM menus_bronze h WHERE h.id = i.id) AS history_rows
+FROM (SELECT id FROM menus UNION SELECT id FROM menus_bronze) i
+WHERE id IS NOT NULL"""

@@ -21,7 +21,7 @@ from lunchlens.functions.text import (
 from lunchlens.operators import menus as M
 from lunchlens.operators.analysis import analyze_text, word_splitter
 from lunchlens.operators import words as W
-from lunchlens.operators.tokens import menu_words, tokenized_menus as tokenize_menus, with_menu_clean, with_tokens
+from lunchlens.operators.tokens import tokenized_menus as tokenize_menus, with_menu_clean, with_tokens, word_counts
 from lunchlens.sources.schemas import MENU_COLUMNS
 from lunchlens.sources.storage import new_run_dir
 from lunchlens.sources.tables import read_table
@@ -39,22 +39,16 @@ def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.complete_menus(read_table(spark, tables_dir, "menus_bronze"))
 
 
-def _complete_for_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete menus, for text work."""
-    return _complete(spark, tables_dir)
-
-
 def _lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "lemma_lexicon"), read_table(spark, tables_dir, "stop_words")
 
 
-def _words(spark: SparkSession, tables_dir: str, menus: DataFrame, keep: list[str], keep_empty: bool = False) -> DataFrame:
-    lexicon, stops = _lookups(spark, tables_dir)
-    return menu_words(menus, lexicon, stops, keep=keep, keep_empty=keep_empty)
+def _counts(spark: SparkSession, tables_dir: str, group: list[str]) -> DataFrame:
+    return word_counts(_complete(spark, tables_dir), *_lookups(spark, tables_dir), group)
 
 
 def _frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.word_frequencies(_words(spark, tables_dir, _complete_for_text(spark, tables_dir), ["restaurant_name"]))
+    return W.word_frequencies(_counts(spark, tables_dir, ["restaurant_name"]))
 
 
 def usable_menus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,23 +68,23 @@ def menus_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalized_menu_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete menus with ``menu_clean``: links and notes removed, letters and digits only, lower case."""
-    return with_menu_clean(_complete_for_text(spark, tables_dir))
+    return with_menu_clean(_complete(spark, tables_dir))
 
 
 def menu_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete menus with ``tokens``: the ordered words of the cleaned text."""
-    return with_tokens(_complete_for_text(spark, tables_dir))
+    return with_tokens(_complete(spark, tables_dir))
 
 
 def tokenized_menus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete menus with ``menus_tokenized``: their ordered base-form content words."""
     lexicon, stops = _lookups(spark, tables_dir)
-    return tokenize_menus(_complete_for_text(spark, tables_dir), lexicon, stops)
+    return tokenize_menus(_complete(spark, tables_dir), lexicon, stops)
 
 
 def clean_word_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete menus with ``words``: whitespace-separated pieces stripped to letters and digits."""
-    return _complete_for_text(spark, tables_dir).withColumn("words", clean_words(F.col("menu_raw")))
+    return _complete(spark, tables_dir).withColumn("words", clean_words(F.col("menu_raw")))
 
 
 def menu_tokens_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,8 +108,7 @@ def restaurant_display_labels(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restaurant: content tokens, those the lexicon knows, and their ratio."""
-    words = _words(spark, tables_dir, _complete_for_text(spark, tables_dir), ["restaurant_name"], keep_empty=True)
-    return W.lexicon_coverage(words)
+    return W.lexicon_coverage(_counts(spark, tables_dir, ["restaurant_name"]))
 
 
 def menu_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,24 +139,22 @@ def word_cloud_weights(spark: SparkSession, tables_dir: str, max_words: int = CL
 
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact number of distinct words over all complete menu versions."""
-    return W.vocabulary_size(_words(spark, tables_dir, _complete_for_text(spark, tables_dir), []))
+    return W.vocabulary_size(_counts(spark, tables_dir, []))
 
 
 def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words."""
-    return W.vocabulary_size_estimate(_words(spark, tables_dir, _complete_for_text(spark, tables_dir), []))
+    return W.vocabulary_size_estimate(_counts(spark, tables_dir, []))
 
 
 def restaurant_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restaurant: distinct words and word occurrences (0 and 0 without words)."""
-    words = _words(spark, tables_dir, _complete_for_text(spark, tables_dir), ["restaurant_name"], keep_empty=True)
-    return W.restaurant_vocabulary(words)
+    return W.restaurant_vocabulary(_counts(spark, tables_dir, ["restaurant_name"]))
 
 
 def restaurant_vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restaurant: HyperLogLog++ estimate of its distinct words."""
-    words = _words(spark, tables_dir, _complete_for_text(spark, tables_dir), ["restaurant_name"], keep_empty=True)
-    return W.restaurant_vocabulary_estimate(words)
+    return W.restaurant_vocabulary_estimate(_counts(spark, tables_dir, ["restaurant_name"]))
 
 
 def restaurant_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +165,7 @@ def restaurant_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_words_latest_menus(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -> DataFrame:
     """Top words per restaurant counting only each menu's latest complete version."""
     latest = M.latest_menus(_complete(spark, tables_dir))
-    freq = W.word_frequencies(_words(spark, tables_dir, latest, ["restaurant_name"]))
+    freq = W.word_frequencies(word_counts(latest, *_lookups(spark, tables_dir), ["restaurant_name"]))
     return W.top_words(freq, k=k)
 
 
@@ -183,21 +174,22 @@ def word_rows_of_lists(tokenized: DataFrame, tokens: str = "menus_tokenized") ->
     return tokenized.select("restaurant_name", F.explode(tokens).alias("word"))
 
 
-def build_menu_word_cloud(menus: DataFrame, lexicon: DataFrame, stop_words: DataFrame, output_dir: str) -> VersionedTables:
-    """Whole menu text job; stores word lists, frequencies, vocabulary size, cloud weights, top words.
+def refresh_menu_tables(menus: DataFrame, lexicon: DataFrame, stop_words: DataFrame, output_dir: str) -> VersionedTables:
+    """Whole menu text job; stores usable menus, word lists, frequencies, vocabulary size, cloud weights, top words.
 
     The word lists and the frequencies are each written once and read back, so the text
     cleaning and lexicon joins run once and every statistic starts from stored counts.
-    All five tables are versioned under ``output_dir`` and committed together.
+    All six tables are versioned under ``output_dir`` and committed together, so that each
+    refresh replaces the tables of the one before.
     """
     spark = menus.sparkSession
     tables = VersionedTables(output_dir)
     tables.ensure(spark)
     epoch = tables.next_epoch(spark)
-    complete = M.complete_menus(menus)
     paths = {}
+    paths["usable_menus"], usable = tables.store(M.usable_menus(menus), "usable_menus", epoch)
     paths["tokenized_menus"], tokenized = tables.store(
-        tokenize_menus(complete, lexicon, stop_words), "tokenized_menus", epoch
+        tokenize_menus(M.drop_incomplete(usable), lexicon, stop_words), "tokenized_menus", epoch
     )
     paths["menu_word_frequencies"], freq = tables.store(
         W.word_frequencies(word_rows_of_lists(tokenized)), "menu_word_frequencies", epoch
@@ -217,10 +209,31 @@ def menu_word_cloud(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Run the whole menu text job and return the top words per restaurant it stored."""
     out = output_dir or new_run_dir(spark, "menu_word_cloud")
     lexicon, stops = _lookups(spark, tables_dir)
-    tables = build_menu_word_cloud(read_table(spark, tables_dir, "menus_bronze"), lexicon, stops, out)
+    tables = refresh_menu_tables(read_table(spark, tables_dir, "menus_bronze"), lexicon, stops, out)
     return spark.read.parquet(tables.current_paths(spark)["top_words_per_restaurant"])
 
 
+def menu_gold_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole menu text job and return the word frequencies it stored."""
+    out = output_dir or new_run_dir(spark, "menu_gold")
+    tables = refresh_menu_tables(read_table(spark, tables_dir, "menus_bronze"), *_lookups(spark, tables_dir), out)
+    return spark.read.parquet(tables.current_paths(spark)["menu_word_frequencies"])
+
+
+def dish_word_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant and menu word: the days that served it, the first and last, and the mean gap between them.
+
+    Only each menu's latest version counts, by the menu's date. Shows how often a dish returns.
+    """
+    latest = M.latest_menus(_complete(spark, tables_dir))
+    served = word_counts(latest, *_lookups(spark, tables_dir), ["restaurant_name", "date"]).where("word IS NOT NULL")
+    days = served.groupBy("restaurant_name", "word").agg(
+        F.count_distinct("date").alias("days_served"), F.min("date").alias("first_served"), F.max("date").alias("last_served")
+    )
+    gap = F.try_divide(F.date_diff("last_served", "first_served"), F.col("days_served") - 1)
+    return days.withColumn("average_gap_days", gap.cast("double"))
+
+
 # Model-based variants: the word lists come from a caller-supplied analyser run on the
 # executors (see ``operators.analysis``) instead of the lexicon joins.
 
@@ -419,3 +432,16 @@ SELECT restaurant_name, word, frequency, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 50"""
 
 MENU_WORD_CLOUD_SQL = TOP_WORDS_PER_RESTAURANT_SQL
+
+
+DISH_WORD_ROTATION_SQL = "WITH " + MENU_WORDS_CTE + """,
+latest AS (
+    SELECT rid FROM tok
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY timestamp DESC, menu_raw DESC, date DESC, restaurant_name DESC) = 1
+)
+SELECT restaurant_name, word, count(DISTINCT date) AS days_served, min(date) AS first_served, max(date) AS last_served,
+       CASE WHEN count(DISTINCT date) > 1
+            THEN (max(date) - min(date)) / CAST(count(DISTINCT date) - 1 AS DOUBLE) END AS average_gap_days
+FROM words WHERE rid IN (SELECT rid FROM latest)
+GROUP BY restaurant_name, word"""

@@ -74,13 +74,17 @@ def reviews_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _silver(spark, tables_dir)
 
 
-def apply_review_deletes(spark: SparkSession, tables_dir: str, delete_when: Column | None = None) -> DataFrame:
+def apply_review_deletes(
+    spark: SparkSession, tables_dir: str, delete_when: Column | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Current state where a key whose winning version meets ``delete_when`` is deleted.
 
     The winner is chosen over all valid versions, including those meeting the condition,
-    and kept as a tombstone; readers see only the live rows.
+    and a deleted key stays in the stored ``reviews_state`` table as a marker, so that an older
+    version arriving later cannot revive it. Returned are only the live rows.
     """
-    return visible_rows(mark_deletes(_silver(spark, tables_dir), delete_when))
+    out = output_dir or new_run_dir(spark, "review_deletes")
+    return visible_rows(store_and_reload(mark_deletes(_silver(spark, tables_dir), delete_when), f"{out}/reviews_state"))
 
 
 def review_reaction_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from lunchlens.functions.text import clean_words, display_label, normalize_menu_
 from lunchlens.operators import menu_reviews as J
 from lunchlens.operators import menus as M
 from lunchlens.operators import words as W
-from lunchlens.operators.tokens import menu_words, tokenized_menus
+from lunchlens.operators.tokens import tokenized_menus, word_counts
 from tests import small_tables as S
 
 
@@ -40,7 +40,7 @@ def test_copies_of_a_menu_each_get_their_list(spark):
 
 
 def test_vocabulary_top_words_and_cloud_weights(spark):
-    words = menu_words(M.complete_menus(S.menus(spark)), S.lexicon(spark), S.stop_words(spark), ["restaurant_name"])
+    words = word_counts(M.complete_menus(S.menus(spark)), S.lexicon(spark), S.stop_words(spark), ["restaurant_name"])
     assert W.vocabulary_size(words).first()["vocabulary_size"] == 10
     freq = W.word_frequencies(words)
     top = [tuple(r) for r in W.top_words(freq).where("restaurant_name = 'sulo'").orderBy("rank").collect()]
@@ -51,8 +51,8 @@ def test_vocabulary_top_words_and_cloud_weights(spark):
 
 
 def test_restaurants_without_words_still_get_a_vocabulary_row(spark):
-    words = menu_words(
-        M.complete_menus(S.menus(spark)), S.lexicon(spark), S.stop_words(spark), ["restaurant_name"], keep_empty=True
+    words = word_counts(
+        M.complete_menus(S.menus(spark)), S.lexicon(spark), S.stop_words(spark), ["restaurant_name"]
     )
     got = {r["restaurant_name"]: (r["distinct_words"], r["word_count"]) for r in W.restaurant_vocabulary(words).collect()}
     assert got == {"sulo": (3, 4), "old mill": (7, 7), "blank": (0, 0)}

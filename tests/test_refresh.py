@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lunchlens.plans.menus import build_menu_word_cloud
+from lunchlens.plans.menus import refresh_menu_tables
 from lunchlens.plans.reviews import GOLD_TABLES, refresh_review_tables
 from lunchlens.sources.tables import write_new
 from tests import small_tables as S
@@ -36,9 +36,10 @@ def test_new_tables_are_never_written_over(spark, scratch_dir):
 
 
 def test_word_cloud_job_commits_all_its_tables(spark, scratch_dir):
-    tables = build_menu_word_cloud(S.menus(spark), S.lexicon(spark), S.stop_words(spark), f"{scratch_dir}/cloud")
+    tables = refresh_menu_tables(S.menus(spark), S.lexicon(spark), S.stop_words(spark), f"{scratch_dir}/cloud")
     paths = tables.current_paths(spark)
     assert set(paths) == {
+        "usable_menus",
         "tokenized_menus", "menu_word_frequencies", "vocabulary_size", "word_cloud_weights", "top_words_per_restaurant"
     }
     assert spark.read.parquet(paths["vocabulary_size"]).first()["vocabulary_size"] == 10
