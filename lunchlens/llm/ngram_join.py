@@ -3,20 +3,21 @@
 Two documents link when the Jaccard similarity of their sets reaches a threshold. The join
 has three steps, none of which compares all pairs of documents:
 
-1. **Candidates.** The n-grams are dealt into parts by their hash. Two similar sets differ in
-   at most ``d`` n-grams, so with more than ``d`` parts at least one part is the same in both.
-   Each document sends one small key per part; documents that share a key, directly or
-   through others, form a block. No link can cross blocks.
+1. **Candidates.** Two linked sets share so many n-grams that some of these are among the
+   first of both, in an order by hash. Each document sends only those first n-grams. The ones
+   that several documents sent are put in order again, the rarest first, and once more only the
+   first are needed: documents that share one of them, directly or through others, form a
+   block. No link can cross blocks.
 2. **T-occurrence search.** Within a block each document looks for those that share at least
    ``T`` of its n-grams, using inverted lists: the short lists are merged and counted, the
    long ones are only probed by binary search for documents that can still reach ``T``
    (the DivideSkip method). Documents already linked through others are not tried again.
 3. **Groups.** Linked documents and exact copies are joined to groups.
 
-A part may consist of a passage that many unrelated documents share, which ties them into one
-large block. Such blocks are split again by their rarest shared n-grams. What is then still
-larger than a task should hold is cut into fragments, and each pair of fragments is searched by
-a task of its own, so no link is lost.
+A passage that many documents hold comes last among the shared n-grams, so it ties documents
+together only where it makes up much of them. Blocks that are still too large are split again,
+by all their n-grams. What is then still larger than a task should hold is cut into fragments,
+and each pair of fragments is searched by a task of its own, so no link is lost.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lunchlens.llm.groups import connected_groups
@@ -36,6 +37,7 @@ from lunchlens.sources.storage import new_run_dir
 from lunchlens.sources.tables import store_and_reload
 
 TASK_NGRAMS = 4_000_000  # most n-grams of one block that one task holds at a time
+LEFT_OUT = 7  # eighths of the n-grams shared by a link that may go unsent: more of them send less but tie more documents
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -57,12 +59,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         texts.mapInArrow(partial(_describe, words=words), "doc_id long, n_shingles long, set_a long, set_b long"),
         f"{folder}/sets",
     )
-    keys = texts.where("doc_id IS NOT NULL").mapInArrow(
-        partial(_part_keys, words=words, percent=percent), "doc_id long, key long"
-    )
-    blocks = connected_groups(_meeting(keys), f"{folder}/blocks")
+    known = sets.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("doc_id")
+    needs = known.agg(needed(F.min("n_shingles"), percent, LEFT_OUT).alias("need"))
+    ngrams = texts.where("doc_id IS NOT NULL").mapInArrow(partial(_first_ngrams, words=words, percent=percent), "doc_id long, ngram long")
+    blocks = connected_groups(_meeting(_rarest_shared(ngrams, needs)), f"{folder}/blocks")
     blocks = _split_large(texts, sets, blocks, words, percent, f"{folder}/split")
-    links = _search(texts, sets, blocks, words, percent)
+    links = _search(texts, sets, blocks, words, percent, f"{folder}/placed")
 
     copies = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = copies.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
@@ -85,28 +87,35 @@ def _meeting(keys: DataFrame) -> DataFrame:
     return keys.select(least.alias("a"), F.col("doc_id").alias("b")).where("a < b")
 
 
-def _split_large(texts: DataFrame, sets: DataFrame, blocks: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
-    """``blocks``, with those too large for one task made anew from the n-grams that can link their sets.
+def needed(size: Column, percent: int, left_out: int = 0) -> Column:
+    """How many n-grams a set shares with any that it links with, if ``left_out`` eighths of those may go unsent."""
+    least = F.floor((size * percent + 99) / 100)
+    return (least - F.floor(least * left_out / 8)).cast("int")
+
 
-    A set links with none that shares fewer than ``least`` of its n-grams. So of the n-grams that it
-    shares with any set, in an order that all sets follow, two linked sets have one in common
-    before the last ``least`` - 1 of either. With the rarest first, a passage that many documents
-    hold comes last and ties no sets together unless it makes up most of them.
+def _rarest_shared(ngrams: DataFrame, needs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``key``, where any two documents that share ``need`` of their ``ngrams`` have a key in common.
+
+    Only n-grams of several documents count. In an order that all documents follow, the first
+    that two of them share lies before the last ``need`` - 1 of either.
     """
+    holders = F.count(F.lit(1)).over(Window.partitionBy("ngram"))
+    shared = ngrams.select("doc_id", "ngram", holders.alias("n")).where("n > 1")
+    shared = shared.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("n", "ngram"))).alias("shared"))
+    first = F.slice("shared", F.lit(1), F.size("shared") - F.col("need") + 1)
+    keys = shared.join(needs, "doc_id").where("size(shared) >= need").select("doc_id", F.explode(first).alias("first"))
+    return keys.select("doc_id", F.col("first.ngram").alias("key"))
+
+
+def _split_large(texts: DataFrame, sets: DataFrame, blocks: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """``blocks``, with those too large for one task made anew from all n-grams of their documents."""
     sizes = sets.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("node"))
     sized = blocks.join(sizes.agg(F.min("n_shingles").alias("size"), F.sum("n_shingles").alias("held")), "node")
     totals = sized.groupBy("group").agg((F.sum("held") * 2 > TASK_NGRAMS).alias("large"))
     sized = store_and_reload(sized.join(totals, "group").select("node", "group", "size", "large"), f"{folder}/sized")
-
-    least = F.expr(f"(size * {percent} + 99) div 100")
-    members = sized.where("large").select(F.col("node").alias("doc_id"), least.alias("least"))
+    members = sized.where("large").select(F.col("node").alias("doc_id"), needed(F.col("size"), percent).alias("need"))
     ngrams = texts.join(small(members, 32), "doc_id").select("doc_id", "text").mapInArrow(partial(_ngrams, words=words), "doc_id long, ngram long")
-    counts = store_and_reload(ngrams.groupBy("ngram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{folder}/counts")
-    shared = ngrams.join(counts, "ngram").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("n", "ngram"))).alias("shared"))
-    shared = shared.join(members, "doc_id").where("size(shared) >= least")
-    first = F.slice("shared", F.lit(1), (F.size("shared") - F.col("least") + 1).cast("int"))
-    keys = shared.select("doc_id", F.explode(first).alias("first")).select("doc_id", F.col("first.ngram").alias("key"))
-    return sized.where("NOT large").select("node", "group").unionByName(connected_groups(_meeting(keys), f"{folder}/blocks"))
+    return sized.where("NOT large").select("node", "group").unionByName(connected_groups(_meeting(_rarest_shared(ngrams, members)), f"{folder}/blocks"))
 
 
 def _ngrams(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -117,7 +126,7 @@ def _ngrams(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values.view(np.int64))], ["doc_id", "ngram"])
 
 
-def _search(texts: DataFrame, sets: DataFrame, blocks: DataFrame, words: int, percent: int) -> DataFrame:
+def _search(texts: DataFrame, sets: DataFrame, blocks: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """Links (``a``, ``b``) found within blocks, enough of them to connect all linked documents."""
     sizes = blocks.join(sets.select("doc_id", "n_shingles"), blocks["node"] == sets["doc_id"]).groupBy("group")
     sizes = sizes.agg(F.ceil(F.sum("n_shingles") * 2 / TASK_NGRAMS).cast("int").alias("fragments"))
@@ -130,7 +139,8 @@ def _search(texts: DataFrame, sets: DataFrame, blocks: DataFrame, words: int, pe
         .select("doc_id", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
     )
     return (
-        placed.join(texts, "doc_id")
+        texts.join(small(store_and_reload(placed, folder), 32), "doc_id")
+        .select("doc_id", "text", "block")
         .repartition("block")
         .sortWithinPartitions("block")
         .mapInArrow(partial(_link_blocks, words=words, percent=percent), "a long, b long")
@@ -138,7 +148,7 @@ def _search(texts: DataFrame, sets: DataFrame, blocks: DataFrame, words: int, pe
 
 
 def _sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of the texts as hashes, text by text, and the size of each set."""
+    """The distinct n-grams of the texts as hashes, in order text by text, and the size of each set."""
     shingles = Shingles.of(Words.of(texts, lower=True), words, short=True)
     order, same = shingles.repeats()
     order = order[~same]
@@ -165,28 +175,12 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             )
 
 
-class Levels:
-    """Ranges of set sizes. Similar sets lie in the same range or in neighbouring ones."""
-
-    def __init__(self, percent: int, largest: int):
-        self.least = [1]
-        while self.least[-1] <= largest:
-            self.least.append(self.least[-1] * 100 // percent + 1)
-        top = np.array(self.least[1:], dtype=np.int64) - 1
-        # most n-grams in which sets link, the smaller of them in the range
-        self.differ = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
-        # parts beyond the least number let sets with a few empty parts do without these
-        self.spare = 2 + self.differ // 12
-        self.parts = np.where(self.differ > 0, self.differ + 1 + self.spare, 0)
-
-    def of(self, sizes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.least, sizes, side="right") - 1
-
-
-def _part_keys(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Keys of each document's parts, for its own range of sizes and the one below.
+def _first_ngrams(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each document but for its last ones by hash, which no link needs.
 
-    Of documents with the same set, only the first that a task meets sends keys.
+    Of the ``least`` n-grams that a set shares with any that it links with, ``LEFT_OUT`` eighths
+    may be among those last ones. Of documents with the same set, only the first that a task
+    meets sends n-grams.
     """
     seen: set[int] = set()
     for batch in batches:
@@ -194,37 +188,16 @@ def _part_keys(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
         for first, texts in text_slices(batch.column("text")):
             values, sizes = _sets(texts, words)
             slots = np.repeat(np.arange(len(texts)), sizes)
-            new = []
+            least = -(-sizes * percent // 100)
+            sent = sizes - least * LEFT_OUT // 8
             for i, digest in enumerate(_sums(values, slots, len(texts)).tolist()):
-                if sizes[i] and digest not in seen:
-                    seen.add(digest)
-                    new.append(i)
-            keep = np.zeros(len(texts), dtype=bool)
-            keep[new] = True
-            values, owner = values[keep[slots]], (np.cumsum(keep) - 1)[slots[keep[slots]]]
-            sizes, ids = sizes[new], ids_of_batch[first : first + len(texts)][new]
-            if not len(ids):
-                continue
-            levels = Levels(percent, int(sizes.max()))
-            for down in (0, 1):
-                level = levels.of(sizes) - down
-                parts = np.where(level >= 0, levels.parts[level], 0)
-                base = np.cumsum(parts) - parts
-                some = parts[owner] > 0
-                doc, value = owner[some], values[some]
-                part = ((mix(value) >> np.uint64(32)) * parts[doc].astype(np.uint64)) >> np.uint64(32)
-                slot, n = base[doc] + part.astype(np.int64), int(parts.sum())
-                filled = np.bincount(slot, minlength=n) > 0
-                of = np.repeat(np.arange(len(ids)), parts)
-                empty = parts - np.bincount(of[filled], minlength=len(ids))
-                # similar sets have more equal parts than there are spare ones, so one of them is not
-                # empty unless a set has still more empty parts
-                sent = filled | (empty > levels.spare[np.maximum(level, 0)])[of]
-                name = (np.arange(n) - base[of]).astype(np.uint64) * np.uint64(4096) + level[of].astype(np.uint64)
-                keys = mix(_sums(value, slot, n) + mix(name))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[of[sent]]), pa.array(keys[sent].view(np.int64))], ["doc_id", "key"]
-                )
+                if digest in seen:
+                    sent[i] = 0
+                seen.add(digest)
+            place = np.arange(len(values)) - (np.cumsum(sizes) - sizes)[slots]  # the values of a set are in order
+            keep = place < sent[slots]
+            ids = ids_of_batch[first : first + len(texts)][slots[keep]]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(values[keep].view(np.int64))], ["doc_id", "ngram"])
 
 
 def _link_blocks(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:

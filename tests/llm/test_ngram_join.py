@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lunchlens.llm import ngram_join
 
@@ -69,9 +70,22 @@ def test_empty_table_and_rows_without_id(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [(0, 2, 0), (7, 2, 7), (7, 2, 7), (8, 2, 7)]
 
 
-def test_similar_sets_share_a_level():
-    for percent in (80, 90):
-        levels = ngram_join.Levels(percent, 3000)
-        for size in range(1, 2000):
-            up = levels.of(np.array([size, size * 100 // percent]))
-            assert up[1] - up[0] in (0, 1)
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_documents_share_enough_of_the_sent_ngrams(spark, percent):
+    rows = made_up_texts(percent, 150)
+    batch = pa.RecordBatch.from_pylist([{"doc_id": i, "text": text} for i, text, _ in rows])
+    sent = {i: set() for i, _, _ in rows}
+    for part in ngram_join._first_ngrams(iter([batch]), 3, percent):
+        for row in part.to_pylist():
+            sent[row["doc_id"]].add(row["ngram"])
+    sets = {i: shingle_set(text, 3) for i, text, _ in rows}
+    sizes = spark.createDataFrame([(i, len(s)) for i, s in sets.items()], "doc_id long, size long")
+    need = dict(sizes.select("doc_id", ngram_join.needed(F.col("size"), percent, ngram_join.LEFT_OUT)).collect())
+    linked = 0
+    for a in sets:
+        for b in sets:
+            # of documents with the same set only one sends anything
+            if a < b and sent[a] and sent[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                linked += 1
+                assert len(sent[a] & sent[b]) >= max(need[a], need[b]) >= 1
+    assert linked > 20
