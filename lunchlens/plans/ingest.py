@@ -74,28 +74,27 @@ def extract_jdbc_table(
     spark: SparkSession,
     schema,
     path: str,
+    num_partitions: int,
     partition_column: str = "id",
-    num_partitions: int | None = None,
     **connection,
 ) -> DataFrame:
     """Extract a database table to ``path`` with parallel range reads on ``partition_column``.
 
     The database computes the column's bounds first; the read is then split into
-    ``num_partitions`` ranges (default: the cluster's parallelism) that run as separate
-    tasks. ``connection`` takes ``url``, ``table``, ``user``, ``password`` and ``driver``.
+    ``num_partitions`` ranges that run as separate tasks, each with a connection of its own:
+    choose as many as the database can serve at once. ``connection`` takes ``url``, ``table``, ``user``, ``password`` and ``driver``.
     """
     lo, hi = key_bounds(spark, partition_column, **connection)
     if lo is None:
         source = read_jdbc(spark, schema, **connection)
     else:
-        parts = num_partitions or spark.sparkContext.defaultParallelism
         source = read_jdbc(
             spark,
             schema,
             partition_column=partition_column,
             lower_bound=lo,
             upper_bound=hi,
-            num_partitions=parts,
+            num_partitions=num_partitions,
             **connection,
         )
     return extract_snapshot(source, schema, path)

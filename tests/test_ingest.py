@@ -85,10 +85,10 @@ def test_jdbc_extraction_reads_in_ranges_between_the_key_bounds(spark, scratch_d
     monkeypatch.setattr(ingest, "key_bounds", fake_bounds)
     monkeypatch.setattr(ingest, "read_jdbc", fake_read)
     stored = ingest.extract_jdbc_table(
-        spark, REVIEW_SCHEMA, f"{scratch_dir}/snapshot", url="jdbc:postgresql://db.example:5432/lunch", table="t"
+        spark, REVIEW_SCHEMA, f"{scratch_dir}/snapshot", num_partitions=6, url="jdbc:postgresql://db.example:5432/lunch", table="t"
     )
     assert calls["bounds"] == ("id", "t")
     opts = calls["read"]
     assert (opts["partition_column"], opts["lower_bound"], opts["upper_bound"]) == ("id", 1, 8)
-    assert opts["num_partitions"] == spark.sparkContext.defaultParallelism
+    assert opts["num_partitions"] == 6
     assert stored.count() == 12 and stored.schema == REVIEW_SCHEMA
