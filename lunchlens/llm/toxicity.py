@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from lunchlens.llm.samples import labelled_sample
 from lunchlens.llm.text import small
 from lunchlens.llm.words import SPACE_BYTES, Words, text_slices
+from lunchlens.sources.storage import new_run_dir
+from lunchlens.sources.tables import store_and_reload
 
 ORDER = 5  # bytes in a run, the predicted one included
 DISCOUNT = 0.75
 SPANS = (1, 5)  # expressions of so many words are judged besides the whole text
-MAX_RUNS = 2_000_000  # strongest runs that the models keep, so that they can be sent to every task
+MAX_RUNS = 2_000_000  # most frequent runs that are sent to every task; others are looked up in a stored table
+
+RUNS, CONTEXTS = "runs", "contexts"  # names of the stored tables
 
 
 def word_runs(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,20 +49,34 @@ def word_runs(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    runs: np.ndarray  # sorted
+    runs: np.ndarray  # sorted; the most frequent ones if there is a ``folder``, else all
     gain: np.ndarray  # log-likelihood of each run's last byte as toxic, less that as ordinary text
-    contexts: np.ndarray  # sorted
+    contexts: np.ndarray  # sorted; none if there is a ``folder``
     unseen: np.ndarray  # the same for a byte that neither class has seen after a context
     weights: np.ndarray  # of the evidence, and a constant
+    folder: str | None = None  # holds the tables of all runs and contexts if they are too many to send
+
+    def lacking(self, text: bytes) -> np.ndarray:
+        """The distinct runs of a text that ``runs`` doesn't have."""
+        words = Words.of([text], lower=True)
+        run = np.unique(word_runs(words, np.unique(words.hashes(), return_index=True)[1])[0])
+        return run[~_find(self.runs, run)[0]]
 
-    def evidence(self, texts: list[bytes]) -> np.ndarray:
-        """For each text the gain per word: of the whole text, and of its most toxic expressions."""
+    def evidence(self, texts: list[bytes], looked_up: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """For each text the gain per word: of the whole text, and of its most toxic expressions.
+
+        ``looked_up`` has the runs that the texts are ``lacking``, sorted, and their gains.
+        """
         words = Words.of(texts, lower=True)
         _, which, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
         run, word = word_runs(words, which)
         seen, at = _find(self.runs, run)
-        known, above = _find(self.contexts, _context(run))
-        gain = np.where(seen, self.gain[at], np.where(known, self.unseen[above], 0.0))
+        if looked_up is None:
+            known, above = _find(self.contexts, _context(run))
+            gain = np.where(seen, self.gain[at], np.where(known, self.unseen[above], 0.0))
+        else:
+            known, above = _find(looked_up[0], run)
+            gain = np.where(seen, self.gain[at], np.where(known, looked_up[1][above], 0.0))
         total = np.concatenate(([0.0], np.cumsum(np.bincount(word, gain, len(which))[place])))
         first, last = words.first[:-1], words.first[1:]
         whole = (total[last] - total[first]) / np.maximum(last - first, 1)
@@ -74,8 +92,8 @@ class ToxicityModel:
             found.append(best)
         return np.stack(found, axis=1)
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        return _chance(self.evidence(texts), self.weights)
+    def score(self, texts: list[bytes], looked_up: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        return _chance(self.evidence(texts, looked_up), self.weights)
 
 
 def _context(run: np.ndarray) -> np.ndarray:
@@ -105,7 +123,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def run_gains(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Gains of runs (``run``, ``gain``, ``weight``) and of contexts (``context``, ``unseen``, ``weight``).
+    """Gains of runs (``run``, ``gain``, ``n`` for how often it occurs) and of contexts (``context``, ``unseen``).
 
     ``counts`` has the number of times each ``run`` occurs in ``ordinary`` and ``toxic`` texts.
     """
@@ -129,8 +147,8 @@ def run_gains(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     unseen = F.log(rest["toxic"] / rest["ordinary"])
     return (
         runs.join(contexts, "context").join(ends, "short").join(follows, "short_context")
-        .select("run", gain.alias("gain"), (F.abs(gain) * (F.col("ordinary") + F.col("toxic"))).alias("weight")),
-        contexts.select("context", unseen.alias("unseen"), (F.abs(unseen) * (F.col("all_ordinary") + F.col("all_toxic"))).alias("weight")),
+        .select("run", gain.cast("float").alias("gain"), (F.col("ordinary") + F.col("toxic")).alias("n")),
+        contexts.select("context", unseen.cast("float").alias("unseen")),
     )
 
 
@@ -140,29 +158,79 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, tuning: DataFrame, max_tuni
     ``labels`` and ``tuning`` have ``doc_id`` and ``label`` (1 for toxic) and should share no documents:
     the weights come from at most ``max_tuning`` documents that the models have not seen. Rows without
     ``doc_id`` or ``label`` are left out. Without toxic labels every text scores the same.
+    The models keep every run, also where these are too many to send to the tasks.
     """
+    folder = new_run_dir(docs.sparkSession, "toxicity")
     known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", F.col("label").cast("int").alias("label"))
     texts = docs.select("doc_id", F.col("text").cast("string")).join(small(known.dropDuplicates(["doc_id"]), 64), "doc_id")
     counts = texts.select("text", "label").mapInArrow(_count_runs, "run long, ordinary long, toxic long")
     counts = counts.groupBy("run").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    tables = []
-    for table in run_gains(counts):
-        key, value = table.columns[:2]
-        rows = table.orderBy(F.desc("weight"), key).limit(MAX_RUNS).select(key, F.col(value).cast("float")).toPandas()
-        keys, values = rows[key].to_numpy(np.int64).view(np.uint64), rows[value].to_numpy(np.float32)
-        order = np.argsort(keys)
-        tables += [np.append(keys[order], np.uint64(2**64 - 1)), np.append(values[order], np.float32(0))]
-    model = ToxicityModel(*tables, np.zeros(len(SPANS) + 2))
-    rows = labelled_sample(docs, tuning, max_tuning).mapInArrow(partial(_evidence, model=model), "label int, evidence array<double>").toPandas()
+    runs, contexts = run_gains(store_and_reload(counts, f"{folder}/counts"))
+    runs = store_and_reload(runs, f"{folder}/{RUNS}")
+    if runs.count() <= MAX_RUNS:
+        model = ToxicityModel(*_sorted(runs.select("run", "gain")), *_sorted(contexts), np.zeros(len(SPANS) + 2))
+    else:
+        store_and_reload(contexts, f"{folder}/{CONTEXTS}")
+        frequent = runs.orderBy(F.desc("n"), "run").limit(MAX_RUNS).select("run", "gain")
+        model = ToxicityModel(*_sorted(frequent), *_sorted(contexts.limit(0)), np.zeros(len(SPANS) + 2), folder)
+    sample = look_up_runs(labelled_sample(docs, tuning, max_tuning), model)
+    rows = sample.mapInArrow(partial(_evidence, model=model), "label int, evidence array<double>").toPandas()
     if len(rows):
         model.weights = _logistic(np.stack(rows["evidence"].to_list()), rows["label"].to_numpy() == 1)
     return model
 
 
+def _sorted(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of a table of two columns, with a last key that no run has."""
+    rows = table.toPandas()
+    keys, values = rows.iloc[:, 0].to_numpy(np.int64).view(np.uint64), rows.iloc[:, 1].to_numpy(np.float32)
+    order = np.argsort(keys)
+    return np.append(keys[order], np.uint64(2**64 - 1)), np.append(values[order], np.float32(0))
+
+
+def look_up_runs(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with ``looked_up``: the runs that the model has only in its stored tables, and their gains.
+
+    Texts are told apart by a digest, so that copies are looked up once. If the model holds all
+    runs, ``docs`` stays as it is.
+    """
+    if model.folder is None:
+        return docs
+    read = docs.sparkSession.read
+    runs = read.schema("run long, gain float").parquet(f"{model.folder}/{RUNS}")
+    contexts = read.schema("context long, unseen float").parquet(f"{model.folder}/{CONTEXTS}")
+    digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    lacking = docs.where("text IS NOT NULL").select(digest.alias("digest"), "text")
+    lacking = lacking.mapInArrow(partial(_lacking, model=model), "digest binary, run long, context long").distinct()
+    gain = F.coalesce("gain", "unseen")
+    found = lacking.join(runs, "run", "left").join(contexts, "context", "left").where(gain.isNotNull())
+    found = found.groupBy("digest").agg(F.collect_list(F.struct("run", gain.alias("gain"))).alias("looked_up"))
+    return docs.withColumn("digest", digest).join(found, "digest", "left").drop("digest")
+
+
+def _lacking(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, texts in text_slices(batch.column("text")):
+            runs = [model.lacking(text) for text in texts]
+            digests = batch.column("digest").take(pa.array(np.repeat(np.arange(first, first + len(texts)), [len(r) for r in runs])))
+            run = np.concatenate(runs)
+            columns = [digests, *(pa.array(c.view(np.int64)) for c in (run, _context(run)))]
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "run", "context"])
+
+
+def _looked_up(batch: pa.RecordBatch, first: int, n: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Runs and gains looked up for some rows, sorted; None if the model holds all runs."""
+    if "looked_up" not in batch.schema.names:
+        return None
+    found = batch.column("looked_up").slice(first, n).flatten()
+    run, at = np.unique(found.field("run").to_numpy().view(np.uint64), return_index=True)
+    return np.append(run, np.uint64(2**64 - 1)), np.append(found.field("gain").to_numpy()[at], np.float32(0))
+
+
 def _evidence(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in text_slices(batch.column("text")):
-            evidence = pa.array(list(model.evidence(texts)), pa.list_(pa.float64()))
+            evidence = pa.array(list(model.evidence(texts, _looked_up(batch, first, len(texts)))), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(texts)), evidence], ["label", "evidence"])
 
 
@@ -182,10 +250,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only ``text`` counts. Missing and empty texts score as a text without evidence.
     """
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(partial(_score, model=model), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    texts = look_up_runs(docs.select("doc_id", F.col("text").cast("string")), model)
+    return texts.mapInArrow(partial(_score, model=model), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in text_slices(batch.column("text")):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), pa.array(model.score(texts))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), pa.array(model.score(texts, _looked_up(batch, first, len(texts))))], ["doc_id", "score"])
