@@ -57,11 +57,15 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of every document lie in passages of benchmark items, and of which items."""
+    """How many words of every document lie in passages of benchmark items, and of which items.
+
+    ``near_items`` are further items, of which a passage occurs with a word changed, added or dropped.
+    """
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     items = F.array_join(F.sort_array(F.transform("items", lambda i: i.cast("string"))), ",")
-    return find_benchmark_text(docs, _table(spark, tables, "benchmark")).select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    return find_benchmark_text(docs, _table(spark, tables, "benchmark"), near=True).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.sort_array("near_items").alias("near_items"),
     )
 
 

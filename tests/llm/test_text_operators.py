@@ -51,6 +51,34 @@ def test_benchmark_words(spark):
     assert {r.doc_id: (r.n_words, r.n_hit, set(r["items"])) for r in got} == want
 
 
+def test_benchmark_passages_with_one_word_changed_added_or_dropped(spark):
+    rng = random.Random(6)
+    passage = [f"w{i}" for i in range(30)]
+    changed = [w if i % 10 != 4 else "other" for i, w in enumerate(passage)]
+    added = [x for i, w in enumerate(passage) for x in ([w, "more"] if i % 9 == 4 else [w])]
+    dropped = [w for i, w in enumerate(passage) if i % 10 != 4]
+    texts = [passage, changed, added, dropped, passage[1:10], passage[:9], passage[:8], passage[::2], passage[::-1]]
+    texts += [[rng.choice("abc") for _ in range(rng.randrange(40))] for _ in range(60)]
+    items = [passage, list("abcabcabcab"), list("aabbccaabbcc"), list("abc"), [*passage[:5], "unheard", *passage[6:10]]]
+
+    def near(own, run):
+        cut = lambda words: {tuple(words[:i] + words[i + 1 :]) for i in range(len(words))}
+        pieces = lambda n: [own[i : i + n] for i in range(len(own) - n + 1)]
+        differs = lambda piece: sum(a != b for a, b in zip(piece, run, strict=True))
+        return any(tuple(p) in cut(run) for p in pieces(9)) or any(tuple(run) in cut(p) for p in pieces(11)) or any(differs(p) <= 1 for p in pieces(10))
+
+    want = {}
+    for i, own in enumerate(texts):
+        runs = {k: [item[s : s + 10] for s in range(max(1, len(item) - 9))] for k, item in enumerate(items)}
+        exact = {k for k in runs if any(own[s : s + len(run)] == run for run in runs[k] for s in range(len(own)))}
+        want[i] = exact, {k for k in runs if any(len(run) == 10 and near(own, run) for run in runs[k])} - exact
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    got = {r.doc_id: (set(r["items"]), set(r.near_items)) for r in decontamination.find_benchmark_text(docs, benchmark, near=True).collect()}
+    assert got == want
+    assert all(0 in want[i][1] for i in (1, 2, 3, 4, 5)) and 0 not in want[6][1]
+
+
 def test_text_statistics(spark):
     rows, _ = table(spark)
     texts = [(text or "") + extra for _, text, _ in rows for extra in ("", " a#b c a#b c a#b c", "\nx  \nx  \n \n ")]
