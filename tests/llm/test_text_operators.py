@@ -108,3 +108,12 @@ def test_personal_data_equals_the_plain_patterns():
         want = {(k, *m.span()) for k, p in plain.items() for m in re.finditer(p, text) if passes[k](m[0])}
         assert {s[:3] for s in personal_data.find_spans(text) if s[0] in plain} == want
     assert personal_data.mod97("GB82WEST12345698765432") and not personal_data.mod97("GB82WEST12345698765433")
+
+
+def test_account_numbers_end_where_their_country_says():
+    number, spaced = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00"  # an example number for the test, no real account
+    for text, want in {
+        f"IBAN {spaced} BIC COBADEFFXXX": [spaced], f"{number} EUR 100": [number], f"{spaced} {number}": [spaced, number],
+        f"AB12 {spaced}.": [spaced], f"{number}7": [], f"x{number}": [], "DE89370400440532013001 EUR": [], f"{number}é": [number],
+    }.items():
+        assert [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"] == want, text
