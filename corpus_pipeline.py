@@ -17,6 +17,7 @@ from lunchlens.llm.line_dedup import drop_shared_lines
 from lunchlens.llm.ngram_join import similar_documents
 from lunchlens.llm.pieces import PieceModel, decode_ids, encode_text
 from lunchlens.llm.quality_rules import fit_quality_trees, judge_quality
+from lunchlens.llm.text import small
 from lunchlens.sources.storage import new_run_dir
 from lunchlens.sources.tables import store_and_reload, table_path
 
@@ -33,16 +34,35 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with ``row_key``, stored so that it stays: ``doc_id`` may be missing or repeat."""
+    return store_and_reload(docs.withColumn("row_key", F.monotonically_increasing_id()), f"{folder}/keyed")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of near duplicates (sets of five-word runs with a similarity of 0.8 or more) keep the least ``doc_id``."""
-    groups = similar_documents(docs, words=5, percent=80).where("doc_id <> component_id")
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Of near duplicates (sets of five-word runs with a similarity of 0.8 or more) keep one row.
+
+    It is one with the least ``doc_id``; rows without one come last.
+    """
+    folder = new_run_dir(spark, "corpus-groups")
+    keyed = with_row_keys(spark, docs, folder)
+    groups = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"), "component_id")
+    others = store_and_reload(others, f"{folder}/others")
+    members = others.union(others.select("component_id", "component_id").distinct())
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = members.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(least["row_key"].alias("row_key"))
+    dropped = store_and_reload(members.select("row_key").join(kept.select("row_key"), "row_key", "left_anti"), f"{folder}/dropped")
+    return keyed.join(small(dropped, 16), "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
     benchmark = spark.read.parquet(table_path(tables, "benchmark"))
-    return find_benchmark_text(docs, benchmark).where("n_hit = 0").select(*docs.columns)
+    keyed = with_row_keys(spark, docs, new_run_dir(spark, "corpus-benchmark"))
+    keyed = keyed.withColumnsRenamed({"doc_id": "own_id"}).withColumnsRenamed({"row_key": "doc_id"})
+    clean = find_benchmark_text(keyed, benchmark).where("n_hit = 0")
+    return clean.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
