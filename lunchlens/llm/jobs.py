@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lunchlens.llm.decontamination import find_benchmark_text
 from lunchlens.llm.line_dedup import drop_shared_lines
 from lunchlens.llm.ngram_join import similar_documents
+from lunchlens.llm.packing import pack_documents
 from lunchlens.llm.personal_data import CERTAIN, find_personal_data, joined
 from lunchlens.llm.pieces import PieceModel, decode_ids, encode_text
 from lunchlens.llm.quality_grades import fit_grades, grade_documents
@@ -28,6 +29,7 @@ URL_RULES = (
 )
 PIECES_FILE = "piece_bpe_32k.model"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+WORDS_FILE = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -121,3 +123,11 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 def context_length_counts(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Documents and tokens that fit every context length."""
     return length_histogram(token_lengths(_table(spark, tables, "documents"), read_ranks(_tokenizer(RANKS_FILE, tokenizers))))
+
+
+def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 2048 tokens, and a checksum of each piece."""
+    with open(_tokenizer(WORDS_FILE, tokenizers), encoding="utf-8") as file:
+        pieces = pack_documents(_table(spark, tables, "documents"), file.read())
+    length = (F.octet_length("tokens") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
