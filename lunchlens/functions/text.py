@@ -21,8 +21,9 @@ DOMAIN_STOP_WORDS = ["sulo", "brgr", "burger", "salaattipöytä"]
 # Letters kept in menu words besides ASCII: the Finnish and Swedish vowels.
 EXTRA_LETTERS = "äÄöÖåÅ"
 
-URL_PATTERN = r"(?U)http\S+"
-BRACKETED_NOTE_PATTERN = r"(?U)\s*\([^)]*\)"
+# White space around links and notes includes the separators U+001C to U+001F.
+URL_PATTERN = r"(?U)http[^\s\x1C-\x1F]+"
+BRACKETED_NOTE_PATTERN = r"(?U)[\s\x1C-\x1F]*\([^)]*\)"
 NON_WORD_CHAR_PATTERN = rf"[^a-zA-Z{EXTRA_LETTERS}\p{{Nd}}]"
 DIGITS_ONLY_PATTERN = r"^\p{Nd}+$"
 BLANK_PATTERN = r"(?U)^\s*$"
@@ -87,12 +88,13 @@ def array_to_string(words: Column, sep: str = ",") -> Column:
 
 
 def display_label(name: Column, prefix: str = "") -> Column:
-    """``prefix`` plus the name with its first character upper-cased and the rest lower-cased."""
-    return F.concat(
-        F.lit(prefix),
-        F.upper(F.substring(name, 1, 1)),
-        F.lower(F.substr(name, F.lit(2))),
-    )
+    """``prefix`` plus the name with its first character in title case and the rest lower-cased.
+
+    The rest is taken from the whole name in lower case, as some letters depend on those before them.
+    """
+    first = F.substring(name, 1, 1)
+    rest = F.substr(F.lower(name), F.char_length(F.lower(first)) + 1)
+    return F.concat(F.lit(prefix), F.initcap(first), rest)
 
 
 def is_usable_menu(text: Column, markers: list[str] = NO_MENU_MARKERS) -> Column:

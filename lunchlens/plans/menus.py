@@ -24,8 +24,7 @@ from lunchlens.operators import words as W
 from lunchlens.operators.tokens import tokenized_menus as tokenize_menus, with_menu_clean, with_tokens, word_counts
 from lunchlens.sources.schemas import MENU_COLUMNS
 from lunchlens.sources.storage import new_run_dir
-from lunchlens.sources.tables import read_table
-from lunchlens.sources.versions import VersionedTables
+from lunchlens.sources.tables import publish_tables, read_table, store_all, store_and_reload
 
 # Prefixes of the chart titles ("Ravintola" is Finnish for restaurant).
 CLOUD_TITLE_PREFIX = "Ravintola "
@@ -174,50 +173,43 @@ def word_rows_of_lists(tokenized: DataFrame, tokens: str = "menus_tokenized") ->
     return tokenized.select("restaurant_name", F.explode(tokens).alias("word"))
 
 
-def refresh_menu_tables(menus: DataFrame, lexicon: DataFrame, stop_words: DataFrame, output_dir: str) -> VersionedTables:
+def refresh_menu_tables(
+    menus: DataFrame, lexicon: DataFrame, stop_words: DataFrame, output_dir: str, publish_to: str | None = None
+) -> dict[str, str]:
     """Whole menu text job; stores usable menus, word lists, frequencies, vocabulary size, cloud weights, top words.
 
     The word lists and the frequencies are each written once and read back, so the text
     cleaning and lexicon joins run once and every statistic starts from stored counts.
-    All six tables are versioned under ``output_dir`` and committed together, so that each
-    refresh replaces the tables of the one before.
+    Each table is stored as ``output_dir/<name>``, a new folder for every refresh, and may replace the one before in the
+    catalog (see ``refresh_review_tables``).
     """
-    spark = menus.sparkSession
-    tables = VersionedTables(output_dir)
-    tables.ensure(spark)
-    epoch = tables.next_epoch(spark)
-    paths = {}
-    paths["usable_menus"], usable = tables.store(M.usable_menus(menus), "usable_menus", epoch)
-    paths["tokenized_menus"], tokenized = tables.store(
-        tokenize_menus(M.drop_incomplete(usable), lexicon, stop_words), "tokenized_menus", epoch
-    )
-    paths["menu_word_frequencies"], freq = tables.store(
-        W.word_frequencies(word_rows_of_lists(tokenized)), "menu_word_frequencies", epoch
-    )
+    usable = store_and_reload(M.usable_menus(menus), f"{output_dir}/usable_menus")
+    tokenized = store_and_reload(tokenize_menus(M.drop_incomplete(usable), lexicon, stop_words), f"{output_dir}/tokenized_menus")
+    freq = store_and_reload(W.word_frequencies(word_rows_of_lists(tokenized)), f"{output_dir}/menu_word_frequencies")
+    paths = {name: f"{output_dir}/{name}" for name in ("usable_menus", "tokenized_menus", "menu_word_frequencies")}
     statistics = {
         "vocabulary_size": W.vocabulary_size(freq),
         "word_cloud_weights": W.cloud_weights(freq, max_words=CLOUD_MAX_WORDS),
         "top_words_per_restaurant": W.top_words(freq, k=TOP_WORDS),
     }
-    for name, df in statistics.items():
-        paths[name], _ = tables.store(df, name, epoch)
-    tables.commit(spark, epoch, paths)
-    return tables
+    paths |= store_all(statistics, output_dir)
+    if publish_to:
+        publish_tables(menus.sparkSession, paths, publish_to)
+    return paths
 
 
 def menu_word_cloud(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole menu text job and return the top words per restaurant it stored."""
     out = output_dir or new_run_dir(spark, "menu_word_cloud")
-    lexicon, stops = _lookups(spark, tables_dir)
-    tables = refresh_menu_tables(read_table(spark, tables_dir, "menus_bronze"), lexicon, stops, out)
-    return spark.read.parquet(tables.current_paths(spark)["top_words_per_restaurant"])
+    paths = refresh_menu_tables(read_table(spark, tables_dir, "menus_bronze"), *_lookups(spark, tables_dir), out)
+    return spark.read.parquet(paths["top_words_per_restaurant"])
 
 
 def menu_gold_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole menu text job and return the word frequencies it stored."""
     out = output_dir or new_run_dir(spark, "menu_gold")
-    tables = refresh_menu_tables(read_table(spark, tables_dir, "menus_bronze"), *_lookups(spark, tables_dir), out)
-    return spark.read.parquet(tables.current_paths(spark)["menu_word_frequencies"])
+    paths = refresh_menu_tables(read_table(spark, tables_dir, "menus_bronze"), *_lookups(spark, tables_dir), out)
+    return spark.read.parquet(paths["menu_word_frequencies"])
 
 
 def dish_word_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,8 +277,8 @@ complete AS (
 MENU_TOKENS_CTE = COMPLETE_MENUS_CTE + r""",
 cleaned AS (
     SELECT *, lower(regexp_replace(regexp_replace(regexp_replace(menu_raw,
-               'http[^\t\n\x0B\f\r\x{85}\p{Z}]+', '', 'g'),
-               '[\t\n\x0B\f\r\x{85}\p{Z}]*\([^)]*\)', ' ', 'g'),
+               'http[^\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+', '', 'g'),
+               '[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]*\([^)]*\)', ' ', 'g'),
                '[^a-zA-ZäÄöÖåÅ\p{Nd}]', ' ', 'g')) AS menu_clean
     FROM complete
 ),

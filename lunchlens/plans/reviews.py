@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lunchlens.functions.quality import review_rules
-from lunchlens.functions.ratings import SHARE_COLUMNS
+from lunchlens.functions.ratings import COUNT_COLUMNS, SHARE_COLUMNS
 from lunchlens.operators import ratings
 from lunchlens.operators.changes import latest_by_key, mark_deletes, superseded_rows, visible_rows
+from lunchlens.operators.time_joins import month_of, monthly_states
 from lunchlens.operators.profile import duplicate_rows, profile_columns, version_counts
 from lunchlens.operators.quality import (
     apply_expectations,
@@ -23,8 +24,7 @@ from lunchlens.operators.quality import (
 )
 from lunchlens.sources.schemas import REVIEW_COLUMNS
 from lunchlens.sources.storage import new_run_dir, new_run_id
-from lunchlens.sources.tables import read_table, store_and_reload, write_new
-from lunchlens.sources.versions import VersionedTables
+from lunchlens.sources.tables import publish_tables, read_table, store_all, store_and_reload, write_new
 
 # Tie-break among valid versions of one review sharing the newest stamp.
 REVIEW_TIE_BREAK = ["user_id", "message_id", "reaction_type", "restaurant_name"]
@@ -183,6 +183,21 @@ def restaurant_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ratings_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly reaction counts per restaurant as they stood at the end of each month with reviews.
+
+    Every version that was current at a month's end counts until the month in which the next one replaced it. Versions are
+    counted by these spans first, so that only counts are spread over the months.
+    """
+    clean = clean_reviews(_bronze(spark, tables_dir))
+    known = clean.agg(F.collect_set(month_of(F.col("created_at")))).scalar()
+    states = monthly_states(clean, "id", "created_at", REVIEW_TIE_BREAK)
+    counts = ratings.rating_stats(states, [F.col(c) for c in ("restaurant_name", "month", "until")], shares=False)
+    lasts = F.filter("_known", lambda m: (m >= F.col("month")) & (F.col("until").isNull() | (m < F.col("until"))))
+    spread = counts.withColumn("_known", known).select("restaurant_name", "month", F.explode(lasts).alias("known_month"), *COUNT_COLUMNS)
+    return spread.groupBy("restaurant_name", "month", "known_month").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+
+
 # Gold tables of one refresh, each computed from the current state alone.
 GOLD_TABLES = {
     "reviews_gold_detail": ratings.gold_detail,
@@ -194,41 +209,31 @@ GOLD_TABLES = {
 }
 
 
-def refresh_review_tables(bronze: DataFrame, output_dir: str) -> VersionedTables:
+def refresh_review_tables(bronze: DataFrame, output_dir: str, publish_to: str | None = None) -> dict[str, str]:
     """Whole review job: clean rows, rule failures, current state, detail and five statistics tables.
 
-    The tables are versioned under ``output_dir``: each refresh stores a new version of
-    all nine and then commits them together, so readers switch from one refresh to the
-    next at once and nothing stored is overwritten. The clean and current-state tables
-    are read back after writing, so each later step starts from stored files rather than
-    recomputing validation and latest-wins.
+    Each table is stored as ``output_dir/<name>``, a new folder for every refresh; the paths are returned by name.
+    The clean and current-state tables are read back after writing, so each later step starts from stored files
+    rather than recomputing validation and latest-wins. With ``publish_to``, a database of the session's catalog, the
+    tables replace those of the refresh before once all are stored.
     """
     spark = bronze.sparkSession
-    tables = VersionedTables(output_dir)
-    tables.ensure(spark)
-    epoch = tables.next_epoch(spark)
-    paths = {}
     rules = review_rules()
     observed, observation = observe_failures(bronze, rules, f"review_rules_refresh_{new_run_id()}")
-    paths["reviews_clean"], clean = tables.store(
-        apply_expectations(observed, rules, REVIEW_COLUMNS), "reviews_clean", epoch
-    )
-    paths["review_rule_failures"], _ = tables.store(
-        failures_frame(spark, observation.get, rules), "review_rule_failures", epoch
-    )
-    paths["reviews_silver"], silver = tables.store(current_reviews(clean), "reviews_silver", epoch)
-    for name, build in GOLD_TABLES.items():
-        paths[name], _ = tables.store(build(silver), name, epoch)
-    tables.commit(spark, epoch, paths)
-    return tables
+    clean = store_and_reload(apply_expectations(observed, rules, REVIEW_COLUMNS), f"{output_dir}/reviews_clean")
+    silver = store_and_reload(current_reviews(clean), f"{output_dir}/reviews_silver")
+    gold = {name: build(silver) for name, build in GOLD_TABLES.items()}
+    paths = {name: f"{output_dir}/{name}" for name in ("reviews_clean", "reviews_silver")}
+    paths |= store_all({"review_rule_failures": failures_frame(spark, observation.get, rules), **gold}, output_dir)
+    if publish_to:
+        publish_tables(spark, paths, publish_to)
+    return paths
 
 
 def reviews_gold_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole review job and return the restaurant monthly statistics it stored."""
-    out = output_dir or new_run_dir(spark, "reviews_gold")
-    tables = refresh_review_tables(_bronze(spark, tables_dir), out)
-    monthly = spark.read.parquet(tables.current_paths(spark)["restaurant_monthly_stats"])
-    return ratings.order_by_period(monthly)
+    paths = refresh_review_tables(_bronze(spark, tables_dir), output_dir or new_run_dir(spark, "reviews_gold"))
+    return ratings.order_by_period(spark.read.parquet(paths["restaurant_monthly_stats"]))
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return; the tables are
@@ -400,3 +405,15 @@ SELECT restaurant_name, year, month, total_reviews, positives_of_total, neutrals
        round(negatives_of_total - lag(negatives_of_total) OVER w, 3) AS negatives_change
 FROM shares
 WINDOW w AS (PARTITION BY restaurant_name ORDER BY year, month)"""
+
+RATINGS_AS_KNOWN_SQL = "WITH " + CLEAN_REVIEWS_CTE + """,
+monthly AS (SELECT *, CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month FROM clean),
+known AS (SELECT DISTINCT month AS known_month FROM monthly),
+states AS (
+    SELECT * FROM known JOIN monthly ON month <= known_month
+    QUALIFY row_number() OVER (
+        PARTITION BY known_month, id
+        ORDER BY created_at DESC, user_id DESC, message_id DESC, reaction_type DESC, restaurant_name DESC) = 1
+)
+SELECT restaurant_name, month, known_month,""" + COUNTS_SQL + """
+FROM states GROUP BY restaurant_name, month, known_month"""

@@ -7,6 +7,8 @@ types nor opens file footers to plan the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,3 +98,25 @@ def store_and_reload(df: DataFrame, path: str) -> DataFrame:
     """
     write_new(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_all(frames: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Store independent tables at the same time, each as ``folder/<name>``; return their paths by name."""
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in frames}
+    with ThreadPoolExecutor(max(len(frames), 1)) as pool:
+        for written in [pool.submit(write_new, df, paths[name]) for name, df in frames.items()]:
+            written.result()
+    return paths
+
+
+def publish_tables(spark: SparkSession, paths: dict[str, str], database: str) -> None:
+    """Make the tables at ``paths`` those that readers find under their names in ``database``.
+
+    Each replaces the one published before it whole. Its files stay where they are, for whoever still
+    reads them, until the owner of the folder removes them.
+    """
+    for name, path in paths.items():
+        table = f"{database}.{name}"
+        ensure_table(spark, table, spark.read.parquet(path).schema, path)
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args={"name": table, "path": path})
+        spark.catalog.refreshTable(table)

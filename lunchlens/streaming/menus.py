@@ -1,59 +1,30 @@
 """Menu word counts kept current with Structured Streaming.
 
-New menu versions stream through the same filters and text pipeline as the batch job;
-the lexicon and stop words are static tables joined to the stream. Word counts are a
-streaming aggregation whose state Spark checkpoints, so a restart resumes the totals.
-Each micro-batch stores the complete counts as a new committed version.
+New menu versions stream through the same filters and text cleaning as the batch job. The state
+counts tokens per restaurant; lexicon and stop list are looked up when the counts are read, for
+each distinct token once, so that a changed lexicon applies to all menus.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
+from lunchlens.functions.text import normalize_menu_text, tokenize
 from lunchlens.operators.menus import complete_menus
-from lunchlens.operators.tokens import menu_words
+from lunchlens.operators.tokens import base_forms
 from lunchlens.operators.words import word_frequencies
-from lunchlens.sources.versions import VersionedTables
-from lunchlens.streaming.sources import run_to_completion
-
-FREQUENCY_SCHEMA = T.StructType(
-    [
-        T.StructField("restaurant_name", T.StringType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("frequency", T.LongType()),
-    ]
-)
-
-
-class StoreCounts:
-    """``foreachBatch`` step storing the complete counts of each micro-batch as a new version."""
-
-    def __init__(self, root: str):
-        self.tables = VersionedTables(root)
-        self._ready = False
-
-    def __call__(self, counts: DataFrame, epoch: int) -> None:
-        spark = counts.sparkSession
-        if not self._ready:
-            self.tables.ensure(spark)
-            self._ready = True
-        if not self.tables.is_committed(spark, epoch):
-            self.tables.write(spark, epoch, {"menu_word_frequencies": counts})
-
-
-def keep_word_counts(
-    menus: DataFrame, lexicon: DataFrame, stop_words: DataFrame, root: str, checkpoint: str
-) -> VersionedTables:
-    """Count words per restaurant over all menu versions available now."""
-    words = menu_words(complete_menus(menus), lexicon, stop_words, keep=["restaurant_name"])
-    counts = word_frequencies(words)
-    step = StoreCounts(root)
-    step.tables.ensure(menus.sparkSession)
-    run_to_completion(counts.writeStream.outputMode("complete").foreachBatch(step), checkpoint)
-    return step.tables
-
-
-def read_word_counts(spark: SparkSession, tables: VersionedTables) -> DataFrame:
-    """The newest committed word counts."""
-    return tables.read(spark, "menu_word_frequencies", FREQUENCY_SCHEMA)
+from lunchlens.streaming.sources import keep_in_state, read_state
+
+
+def keep_token_counts(menus: DataFrame, checkpoint: str) -> None:
+    """Count the tokens of each restaurant over all menu versions available now."""
+    tokens = tokenize(normalize_menu_text(F.col("menu_raw")))
+    rows = complete_menus(menus).select("restaurant_name", F.explode(tokens).alias("token"))
+    keep_in_state(rows.groupBy("restaurant_name", "token").agg(F.count(F.lit(1))), checkpoint)
+
+
+def read_word_counts(spark: SparkSession, checkpoint: str, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """How often each base form occurs per restaurant."""
+    counts = read_state(spark, checkpoint, "restaurant_name string, token string, occurrences long")
+    return word_frequencies(base_forms(counts, lexicon, stop_words))

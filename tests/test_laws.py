@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lunchlens.plans import menu_reviews as MR
 from lunchlens.plans import menus as M
 from lunchlens.plans import reviews as R
+from lunchlens.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -58,7 +59,13 @@ def test_approximate_top_words_meet_their_error_bounds(spark, tables):
 
 
 def test_model_pipeline_with_lexicon_model_equals_lexicon_pipeline(spark, tables):
-    model = M.model_word_frequencies(spark, tables)
+    stops = {r["word"] for r in read_table(spark, tables, "stop_words").collect()}
+    lemmas = {r["surface"]: r["lemma"].lower() for r in read_table(spark, tables, "lemma_lexicon").where("lemma IS NOT NULL").collect()}
+
+    def lexicon_model():
+        return lambda text: [lemmas.get(w, w) for w in text.split(" ") if w and w not in stops and not w.isdecimal()]
+
+    model = M.model_word_frequencies(spark, tables, lexicon_model)
     lexicon = M.top_words_per_restaurant(spark, tables)
     assert model.exceptAll(lexicon).count() == 0 and lexicon.exceptAll(model).count() == 0
 
