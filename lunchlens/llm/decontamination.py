@@ -1,7 +1,7 @@
 """Benchmark passages in training documents, found with a positional inverted index.
 
-The index is a stored table of postings (term, document, position) for the terms that the
-benchmark uses. A phrase is looked up from its rarest terms: each of their postings, less the
+The index is a stored table of postings (term, document, position) for the terms by which phrases of the
+benchmark are looked up: the rarest ones of each, by counts over all documents. Of a phrase's terms, each of their postings, less the
 term's offset in the phrase, says where the phrase would start, and the starts that the lists
 have in common are checked word by word. Where one word may differ, two of three terms have to
 lie about as far apart as in the phrase.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lunchlens.llm.text import ascii_lower, small
+from lunchlens.llm.text import ascii_lower, set_aside, small, taken_back
 from lunchlens.sources.storage import new_run_dir
 from lunchlens.sources.tables import store_and_reload
 
@@ -43,9 +43,11 @@ def postings_of(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return tokens.join(vocabulary.select("term"), "term")
 
 
-def probes_of(phrases: DataFrame, postings: DataFrame, probes: int = PROBES, missing: int = 0) -> DataFrame:
-    """The rarest terms of each phrase whose terms occur, but for ``missing``: ``phrase``, ``term``, ``offset``, ``n_probes``."""
-    counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+def probes_of(phrases: DataFrame, counts: DataFrame, probes: int = PROBES, missing: int = 0) -> DataFrame:
+    """The rarest terms of each phrase whose terms occur, but for ``missing``: ``phrase``, ``term``, ``offset``, ``n_probes``.
+
+    ``counts`` says how often (``n``) each ``term`` occurs.
+    """
     ranked = (
         phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
         .join(counts, "term")
@@ -112,14 +114,21 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     own = [c for c in docs.columns if c not in ("n_words", "n_hit", "items", *["near_items"] * near)]
     phrases = store_and_reload(phrases_of(benchmark, window), f"{folder}/phrases")
     vocabulary = store_and_reload(phrases.select(F.explode("terms").alias("term")).distinct(), f"{folder}/vocabulary")
-    postings = postings_of(docs.where("doc_id IS NOT NULL"), small(vocabulary, 200))
-    postings = store_and_reload(postings, f"{folder}/postings")
+    rows = set_aside(docs, ["doc_id", "text"])
+    texts = rows.where("doc_id IS NOT NULL")
+    counts = postings_of(texts, small(vocabulary, 16)).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    counts = store_and_reload(counts, f"{folder}/counts")
     whole = F.size("terms") >= window
-    probes = store_and_reload(probes_of(phrases.where(~whole) if near else phrases, postings), f"{folder}/probes")
-    starts = exact_starts(postings, small(probes, 200))
+    probes = store_and_reload(probes_of(phrases.where(~whole) if near else phrases, counts), f"{folder}/probes")
+    looked_up = probes
+    if near:
+        near_probes = store_and_reload(probes_of(phrases.where(whole), counts, NEAR_PROBES, missing=1), f"{folder}/near-probes")
+        looked_up = probes.union(near_probes)
+    terms = store_and_reload(looked_up.select("term").distinct(), f"{folder}/terms")
+    postings = store_and_reload(postings_of(texts, small(terms, 16)), f"{folder}/postings")
+    starts = exact_starts(postings, small(probes, 40))
     if near:  # these include the exact places
-        probes = store_and_reload(probes_of(phrases.where(whole), postings, NEAR_PROBES, missing=1), f"{folder}/near-probes")
-        starts = starts.unionByName(near_starts(postings, small(probes, 200)))
+        starts = starts.unionByName(near_starts(postings, small(near_probes, 40)))
     candidates = (
         starts
         .join(phrases, "phrase")
@@ -134,14 +143,17 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     spans = F.transform("found", lambda c: F.sequence(c["start"], c["start"] + F.size(c["terms"]) - 1))
     none = F.array().cast("array<int>")
     return (
-        docs.join(candidates, F.col("doc_id") == F.col("hit_id"), "left")
+        rows.join(candidates, F.col("doc_id") == F.col("hit_id"), "left")
         .withColumn("all_words", words_of(F.col("text")))
         .withColumn("found", found)
         .select(
-            *own,
+            "doc_id",
+            "text",
+            "others",
             F.size("all_words").cast("long").alias("n_words"),
             F.size(F.array_distinct(F.coalesce(F.flatten(spans), none))).cast("long").alias("n_hit"),
             items_of(F.col("found")).alias("items"),
             *[F.array_except(items_of(close), items_of(F.col("found"))).alias("near_items")] * near,
         )
+        .select(*taken_back(own, ["doc_id", "text"]), "n_words", "n_hit", "items", *["near_items"] * near)
     )

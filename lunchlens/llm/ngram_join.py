@@ -68,7 +68,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     copies = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = copies.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    copies = copies.join(first, ["set_a", "set_b"]).select("a", F.col("doc_id").alias("b"))
+    first = store_and_reload(first.drop("last"), f"{folder}/copied")  # so that the join can split a set that very many documents share
+    copies = copies.join(small(first, 32), ["set_a", "set_b"]).select("a", F.col("doc_id").alias("b"))
     groups = connected_groups(links.union(copies), f"{folder}/groups")
     least = groups.groupBy("group").agg(F.min("node").alias("component_id"))
     members = groups.join(least, "group").select(F.col("node").alias("doc_id"), "component_id")

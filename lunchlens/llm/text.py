@@ -24,10 +24,22 @@ def ascii_lower(text: Column) -> Column:
 def small(table: DataFrame, row_bytes: int) -> DataFrame:
     """``table``, marked for broadcast if its rows are proven to take little memory.
 
-    ``row_bytes`` is the most that a row takes. A larger table is left to Spark, which then
-    shuffles both sides. Counting runs ``table``, so pass a stored one.
+    ``row_bytes`` is the most that a row takes besides its texts, whose real lengths are added. A larger table is
+    left to Spark, which then shuffles both sides. Measuring runs ``table``, so pass a stored one.
     """
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+    texts = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"), F.lit(row_bytes).cast("long"))
+    return F.broadcast(table) if (table.agg(F.sum(texts)).first()[0] or 0) <= BROADCAST_BYTES else table
+
+
+def set_aside(table: DataFrame, used: list[str]) -> DataFrame:
+    """``table`` with the columns ``used`` and all others in one, ``others``, so that none clashes with columns made later."""
+    others = [F.col(f"`{c}`") for c in table.columns if c not in used]
+    return table.select(*used, F.struct(*(others or [F.lit(None).cast("int").alias("none")])).alias("others"))
+
+
+def taken_back(columns: list[str], used: list[str]) -> list[Column]:
+    """The given ``columns`` of a table that was ``set_aside``."""
+    return [F.col(c) if c in used else F.col(f"others.`{c}`").alias(c) for c in columns]
 
 
 def schema_with(table: DataFrame, fields: str) -> T.StructType:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers split text into words before encoding them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space too long for the pattern's look-ahead, which takes memory for every character.
+LONG_SPACE = re.compile("[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{1000,}")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary in a ``.tiktoken`` file. It is read here, on the driver, and sent to the tasks."""
@@ -22,14 +26,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def token_lengths(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``n_tokens`` of every whole text of ``docs``; 0 for missing and empty ones."""
+    """``n_tokens`` of every whole text of ``docs``; 0 for missing and empty ones.
+
+    Repeated rows count each, and other columns are ignored. A text is held by one task, with its tokens.
+    """
     return docs.select(F.col("text").cast("string")).mapInArrow(partial(_lengths, ranks=ranks), "n_tokens long")
 
 
+class TokenCounter:
+    """Counts the tokens of texts of any length, as the tokenizer would encode them."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def count(self, text: str) -> int:
+        """Long white space is encoded apart; its last character belongs to the word after it, as in the pattern."""
+        n = at = 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            n += len(self.words.encode_ordinary(text[at : run.start()])) + len(self.spaces.encode_ordinary(text[run.start() : end]))
+            at = end
+        return n + len(self.words.encode_ordinary(text[at:]))
+
+
 def _lengths(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    counter = TokenCounter(ranks)
     for batch in batches:
-        lengths = [len(encoding.encode_ordinary(t or "")) for t in batch.column("text").to_pylist()]
+        lengths = [counter.count(t or "") for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["n_tokens"])
 
 
