@@ -17,26 +17,29 @@ from lunchlens.llm.line_dedup import drop_shared_lines
 from lunchlens.llm.ngram_join import similar_documents
 from lunchlens.llm.pieces import PieceModel, decode_ids, encode_text
 from lunchlens.llm.quality_rules import fit_quality_trees, judge_quality
-from lunchlens.llm.text import small
+from lunchlens.llm.text import set_aside, small, taken_back
 from lunchlens.sources.storage import new_run_dir
 from lunchlens.sources.tables import store_and_reload, table_path
 
+OWN = ["doc_id", "text"]  # what the stages read; other columns are set aside, so that none clashes with theirs
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     trees = fit_quality_trees(docs, spark.read.parquet(table_path(tables, "labels")))
-    return judge_quality(docs, trees).where("kept").select(*docs.columns)
+    return judge_quality(set_aside(docs, OWN), trees).where("kept").select(*taken_back(docs.columns, OWN))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop lines that many documents share. The documents stay, also those with no line left."""
-    kept = drop_shared_lines(docs)
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    kept = drop_shared_lines(set_aside(docs, OWN)).withColumn("n_chars", F.char_length("text").cast("long"))
+    return kept.select(*taken_back(docs.columns, [*OWN, "n_chars"]))
 
 
 def with_row_keys(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with ``row_key``, stored so that it stays: ``doc_id`` may be missing or repeat."""
-    return store_and_reload(docs.withColumn("row_key", F.monotonically_increasing_id()), f"{folder}/keyed")
+    """``docs`` as ``row_key``, ``text``, ``doc_id`` and ``others``, stored so that the keys stay: ``doc_id`` may be missing or repeat."""
+    keyed = set_aside(docs, OWN).withColumn("row_key", F.monotonically_increasing_id())
+    return store_and_reload(keyed, f"{folder}/keyed")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -53,7 +56,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
     least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
     kept = members.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(least["row_key"].alias("row_key"))
     dropped = store_and_reload(members.select("row_key").join(kept.select("row_key"), "row_key", "left_anti"), f"{folder}/dropped")
-    return keyed.join(small(dropped, 16), "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(small(dropped, 16), "row_key", "left_anti").select(*taken_back(docs.columns, OWN))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -62,7 +65,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     keyed = with_row_keys(spark, docs, new_run_dir(spark, "corpus-benchmark"))
     keyed = keyed.withColumnsRenamed({"doc_id": "own_id"}).withColumnsRenamed({"row_key": "doc_id"})
     clean = find_benchmark_text(keyed, benchmark).where("n_hit = 0")
-    return clean.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(*docs.columns)
+    return clean.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(*taken_back(docs.columns, OWN))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
