@@ -117,7 +117,7 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     found = find_personal_data(_table(spark, tables, "documents").select("doc_id", "text"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     certain = F.filter("spans", lambda s: s["kind"].isin(CERTAIN))
-    return found.select("doc_id", *map(count, CERTAIN), F.sha2(joined(certain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, CERTAIN), F.sha2(joined(certain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def context_length_counts(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lunchlens.llm.text import schema_with
 
-KINDS = ["email", "ip", "card", "phone", "iban", "key", "secret"]  # in the order that breaks ties
+KINDS = ["email", "ip", "card", "phone", "iban", "key", "secret", "local_phone", "birth_date", "identity"]  # in the order that breaks ties
 CERTAIN = KINDS[:4]  # found by form and checksum alone, whatever surrounds them
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -24,6 +24,12 @@ _IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))
 _GROUP_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 _KEY = re.compile(r"(?<![A-Za-z0-9])A(?:KIA|SIA)[A-Z0-9]{16}(?![A-Za-z0-9])")
 _SECRET = re.compile(r"""(?i:password|passwd|secret|token|api[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9+/_.-]{8,})""")
+# Forms that many harmless texts have too. They count only near a word that tells what they are.
+_WEAK = {
+    "local_phone": re.compile(r"(?<![\w+./-])\(?0[0-9]{1,4}\)?[ ./-]?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,3}(?![\w/-])"),
+    "birth_date": re.compile(r"(?<![\w./-])(?:[0-9]{1,2}([./-])[0-9]{1,2}\1[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})(?![\w/-])"),
+    "identity": re.compile(r"(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{1,2}[0-9]{6,9})(?![\w-])"),
+}
 
 #: How long account numbers are by country. Those of other countries end where their check digits are right.
 IBAN_LENGTHS = {
@@ -42,8 +48,12 @@ CONTEXT = {
     "phone": (0.7, ("phone", "call", "tel", "mobile")),
     "iban": (0.8, ("iban", "account", "bank")),
     "key": (0.8, ("key", "access", "aws")),
-    "secret": (0.4, ("password", "passwd", "secret", "token", "key")),
+    "secret": (0.6, ("login", "credentials", "config")),  # the word before it is part of its form
+    "local_phone": (0.4, ("phone", "telephone", "tel", "call", "mobile", "puhelin", "telefon")),
+    "birth_date": (0.4, ("born", "birth", "birthday", "dob", "syntynyt", "geboren")),
+    "identity": (0.4, ("passport", "ssn", "social security", "identity", "licence", "license")),
 }
+_NEAR = {kind: re.compile(rf"\b(?:{'|'.join(words)})\b", re.IGNORECASE) for kind, (_, words) in CONTEXT.items()}
 CONTEXT_WEIGHT = 0.2
 CONTEXT_CHARACTERS = 40
 MIN_SCORE = 0.5  # of a span that isn't certain
@@ -92,7 +102,7 @@ def _digits(text: str) -> str:
 
 
 def proposals(text: str) -> Iterator[tuple[str, int, int]]:
-    """Spans of all kinds that pass their checks. Spans of one kind don't overlap."""
+    """Spans of all kinds that pass their checks, still without their context. Spans of one kind don't overlap."""
     for start, end in _emails(text):
         yield "email", start, end
     for m in _IP.finditer(text):
@@ -111,15 +121,17 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _SECRET.finditer(text):
         if any(c.isdigit() for c in m[1]):
             yield "secret", *m.span(1)
+    for kind, form in _WEAK.items():
+        for m in form.finditer(text):
+            yield kind, *m.span()
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """Kind, start, end and score of all spans, by start and then kind. Positions count characters."""
     found = []
     for kind, start, end in proposals(text):
-        score, near = CONTEXT[kind]
-        around = text[max(0, start - CONTEXT_CHARACTERS) : start].lower()
-        score = min(1.0, score + CONTEXT_WEIGHT * any(word in around for word in near))
+        near = _NEAR[kind].search(text, max(0, start - CONTEXT_CHARACTERS), start)
+        score = min(1.0, CONTEXT[kind][0] + CONTEXT_WEIGHT * (near is not None))
         if kind in CERTAIN or score >= MIN_SCORE:
             found.append((kind, start, end, score))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
@@ -129,7 +141,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` without ``text`` and with ``spans``, in place of a column of that name.
 
     ``spans`` is an array of ``kind``, ``start``, ``end`` (exclusive) and ``score``, in order of start and
-    kind. Missing and empty texts have none.
+    kind. Missing and empty texts have none. Rows are judged alone, so repeated ones have the same spans. A text is held by one task.
     """
     docs = docs.drop("spans").withColumn("text", F.col("text").cast("string"))
     spans = "spans array<struct<`kind`:string,`start`:int,`end`:int,`score`:double>>"

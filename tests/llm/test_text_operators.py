@@ -117,3 +117,17 @@ def test_account_numbers_end_where_their_country_says():
         f"AB12 {spaced}.": [spaced], f"{number}7": [], f"x{number}": [], "DE89370400440532013001 EUR": [], f"{number}é": [number],
     }.items():
         assert [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"] == want, text
+
+
+def test_weak_forms_need_a_word_that_tells_what_they_are(spark):
+    # made-up numbers for the test
+    texts = {
+        "Call 040 123 4567 today": ["local_phone"], "Room 040 123 4567": [], "hotel 040 123 4567": [],
+        "born 1.2.1980 in Oulu": ["birth_date"], "menu of 1.2.1980": [], "passport: AB1234567": ["identity"], "part AB1234567": [],
+    }
+    for text, want in texts.items():
+        assert [kind for kind, *_ in personal_data.find_spans(text)] == want, text
+    rows = [(1, None, 5), (1, None, 5), (2, "", 5), (3, "Call 040 123 4567", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
+    assert [len(r.spans) for r in personal_data.find_personal_data(docs).orderBy("doc_id").collect()] == [0, 0, 0, 1]
+    assert personal_data.find_personal_data(docs.limit(0)).count() == 0
