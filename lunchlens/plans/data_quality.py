@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lunchlens.functions.quality import VALID_REACTIONS
 from lunchlens.functions.text import is_usable_menu
+from lunchlens.operators.menus import complete_menus
+from lunchlens.plans.menus import COMPLETE_MENUS_CTE
 from lunchlens.sources.tables import read_table
 
 # Surrounding (Unicode) whitespace stripped before comparing names and reactions.
@@ -105,6 +107,25 @@ def invalid_reaction_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def menu_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant, each run of workdays without a usable menu, and on how many the scraper stored a placeholder.
+
+    A restaurant's gap after its last menu is ``ongoing``; it ends with the last day on which any restaurant had one.
+    """
+    stored = read_table(spark, tables_dir, "menus_bronze").select("restaurant_name", F.col("date").alias("day")).distinct()
+    served = complete_menus(read_table(spark, tables_dir, "menus_bronze")).select("restaurant_name", "date").distinct()
+    following = F.lead("date").over(Window.partitionBy("restaurant_name").orderBy("date"))
+    gaps = served.select("restaurant_name", "date", following.alias("next")).withColumn("last", served.agg(F.max("date")).scalar())
+    until = F.coalesce("next", F.date_add("last", 1))
+    between = F.sequence(F.date_add("date", 1), F.greatest(F.date_sub(until, 1), F.date_add("date", 1)))
+    days = gaps.where(F.date_diff(until, "date") > 1).select("restaurant_name", "date", F.col("next").isNull().alias("ongoing"), F.explode(between).alias("day"))
+    days = days.where(F.weekday("day") < 5).join(stored.withColumn("placeholder", F.lit(1)), ["restaurant_name", "day"], "left")
+    return days.groupBy("restaurant_name", "date", "ongoing").agg(
+        F.min("day").alias("first_missing"), F.max("day").alias("last_missing"),
+        F.count("day").alias("missing_workdays"), F.count("placeholder").alias("placeholder_days"),
+    ).select("restaurant_name", "first_missing", "last_missing", "missing_workdays", "placeholder_days", "ongoing")
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 MENU_VERSION_COUNTS_SQL = """
@@ -171,3 +192,19 @@ SELECT 'menus' AS table_name, id,
        (SELECT count(*) FROM menus_bronze h WHERE h.id = i.id) AS history_rows
 FROM (SELECT id FROM menus UNION SELECT id FROM menus_bronze) i
 WHERE id IS NOT NULL"""
+
+MENU_OUTAGES_SQL = "WITH " + COMPLETE_MENUS_CTE + """,
+served AS (SELECT DISTINCT restaurant_name, date FROM complete),
+gaps AS (
+    SELECT *, lead(date) OVER (PARTITION BY restaurant_name ORDER BY date) AS next, max(date) OVER () AS last FROM served
+),
+days AS (
+    SELECT restaurant_name, date, next IS NULL AS ongoing,
+           CAST(unnest(generate_series(date + 1, coalesce(next - 1, last), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM gaps
+)
+SELECT restaurant_name, min(day) AS first_missing, max(day) AS last_missing, count(*) AS missing_workdays,
+       count(*) FILTER (EXISTS (SELECT 1 FROM menus_bronze m WHERE m.restaurant_name = days.restaurant_name AND m.date = day))
+           AS placeholder_days, ongoing
+FROM days WHERE isodow(day) < 6
+GROUP BY restaurant_name, date, ongoing"""

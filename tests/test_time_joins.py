@@ -1,6 +1,7 @@
 """Joins on time against hand-written values. Names and rows are made up for the test."""
 
 from lunchlens.operators.time_joins import newest_before
+from lunchlens.plans.data_quality import menu_outages
 from lunchlens.plans.menu_reviews import menu_at_reaction
 from lunchlens.plans.reviews import ratings_as_known
 from tests import small_tables as S
@@ -45,3 +46,14 @@ def test_a_review_counts_where_it_stood_at_each_months_end(spark, scratch_dir):
     got = ratings_as_known(spark, stored(scratch_dir, reviews_bronze=S.reviews(spark, reviews))).collect()
     counts = {(r["month"].month, r["known_month"].month): (r["positive_reviews"], r["neutral_reviews"], r["negative_reviews"], r["total_reviews"]) for r in got}
     assert counts == {(1, 1): (1, 0, 0, 1), (1, 2): (1, 0, 0, 1), (2, 2): (0, 1, 0, 1), (2, 3): (0, 1, 0, 1), (3, 3): (0, 0, 1, 1)}
+
+
+def test_workdays_without_a_menu(spark, scratch_dir):
+    menu = lambda i, date, name, text="Keitto": (i, date, text, name, f"{date} 08:00:00")
+    rows = [
+        menu(1, "2024-01-04", "sulo"), menu(2, "2024-01-05", "sulo"), menu(3, "2024-01-08", "sulo"),  # a weekend is no gap
+        menu(4, "2024-01-09", "sulo", "SULJETTU"), menu(5, "2024-01-11", "sulo"), menu(6, "2024-01-15", "mill"),
+    ]
+    found = menu_outages(spark, stored(scratch_dir, menus_bronze=S.menus(spark, rows))).collect()
+    got = sorted((r["restaurant_name"], r["first_missing"].day, r["last_missing"].day, *r[3:]) for r in found)
+    assert got == [("sulo", 9, 10, 2, 1, False), ("sulo", 12, 15, 2, 0, True)]
