@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lunchlens.functions.quality import review_rules
-from lunchlens.functions.ratings import COUNT_COLUMNS, SHARE_COLUMNS
+from lunchlens.functions.ratings import COUNT_COLUMNS, SHARE_COLUMNS, percent
 from lunchlens.operators import ratings
 from lunchlens.operators.changes import latest_by_key, mark_deletes, superseded_rows, visible_rows
+from lunchlens.operators.levels import rating_levels
 from lunchlens.operators.profile import duplicate_rows, profile_columns, version_counts
 from lunchlens.operators.quality import (
     apply_expectations,
@@ -198,6 +199,12 @@ def ratings_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread.groupBy("restaurant_name", "month", "known_month").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
 
 
+def rating_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods over which each restaurant's share of likes keeps one level; each but the first starts with a shift."""
+    levels = rating_levels(ratings.restaurant_daily(_silver(spark, tables_dir)))
+    return levels.withColumn("positives_of_total", percent(F.col("positive_reviews"), F.col("total_reviews")))
+
+
 # Gold tables of one refresh, each computed from the current state alone.
 GOLD_TABLES = {
     "reviews_gold_detail": ratings.gold_detail,

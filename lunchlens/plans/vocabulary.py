@@ -1,4 +1,4 @@
-"""What menu words tell: which belong together, which are typical of a restaurant, and which the lexicon lacks.
+"""What menu words tell: which belong together, which are typical of a restaurant, which change, and which the lexicon lacks.
 
 Jobs read ``menus_bronze``, ``lemma_lexicon`` and ``stop_words`` from ``tables_dir``.
 """
@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lunchlens.functions.text import normalize_menu_text, tokenize
 from lunchlens.operators import menus as M
 from lunchlens.operators.tokens import menu_words, word_counts
+from lunchlens.operators.word_edits import word_edits
 from lunchlens.operators.words import word_frequencies
 from lunchlens.plans.menus import MENU_WORDS_CTE
 from lunchlens.sources.storage import new_run_dir
@@ -73,6 +75,19 @@ def typical_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("restaurant_name", "word", "frequency", F.col("other_count").alias("other_frequency"), "score")
 
 
+def menu_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that each new version of a menu adds, removes and moves, compared with the version before it."""
+    complete = M.complete_menus(read_table(spark, tables_dir, "menus_bronze"))
+    # Dealt out by id once, for both dropping repeated rows and comparing versions.
+    versions = complete.repartition("id").distinct().withColumn("words", tokenize(normalize_menu_text(F.col("menu_raw"))))
+    by_age = Window.partitionBy("id").orderBy("timestamp", "menu_raw", "date", "restaurant_name")
+    pairs = versions.select(
+        "id", (F.row_number().over(by_age) - 1).alias("edit_number"), F.lag("timestamp").over(by_age).alias("previous_timestamp"),
+        "timestamp", F.lag("words").over(by_age).alias("before"), "words",
+    ).where("edit_number > 0")
+    return pairs.withColumn("edits", word_edits("before", "words")).select("id", "edit_number", "previous_timestamp", "timestamp", "edits.*")
+
+
 def shortened(word: Column, deletions: int = NEAR) -> Column:
     """``word`` and every text left when up to ``deletions`` of its characters are deleted."""
     without = lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.char_length(w), F.lit(1))), lambda i: F.concat(F.substr(w, F.lit(1), i - 1), F.substr(w, i + 1)))
