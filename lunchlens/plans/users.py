@@ -1,4 +1,4 @@
-"""What the bot's users do: which restaurants they like together, and whether they keep reacting.
+"""What the bot's users do: which restaurants they like together, how strictly they judge, and whether they keep reacting.
 
 Jobs read ``reviews_bronze`` from ``tables_dir``. Each first reduces the reviews to one short
 list per user, so that nothing later depends on how many reviews a user has written.
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from lunchlens.functions.dates import utc_day
 from lunchlens.functions.ratings import percent
+from lunchlens.operators.fair_scores import fair_scores
 from lunchlens.plans.reviews import CLEAN_REVIEWS_CTE, CURRENT_REVIEWS_CTE, reviews_clean, reviews_silver
+from lunchlens.sources.storage import new_run_dir
 
 
 def also_liked_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +42,11 @@ def also_liked_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fair_restaurant_scores(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mean points of each restaurant's reviews, plain and after allowing for how lenient or strict each user is."""
+    return fair_scores(reviews_silver(spark, tables_dir), output_dir or new_run_dir(spark, "fair_scores"))
+
+
 def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month in which users first reacted, how many of them react in each later month."""
     month = F.trunc(utc_day(F.col("created_at")), "month")
