@@ -23,7 +23,7 @@ from lunchlens.sources.tables import table_path
 URL_RULES = (
     UrlRule("allow", "org", "/"),
     UrlRule("block", "example.org", "/es/"),
-    UrlRule("allow", "example.org", "/en/1"),
+    UrlRule("block", "example.org", "/en/1"),
     UrlRule("allow", "com", "/fr/"),
     UrlRule("block", "com", "/de/"),
 )
