@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from lunchlens.functions.text import clean_words, display_label, normalize_menu_text, tokenize
@@ -73,6 +76,31 @@ def test_day_join_ignores_the_restaurant_unless_asked(spark):
     assert len(same) == 11
 
 
+@pytest.mark.parametrize("small, bundle", [(1_000_000, 100_000_000), (2_000, 2_000), (0, 250)])
+@pytest.mark.parametrize("match", [False, True])
+def test_pairs_come_whole_and_newest_menu_first(spark, monkeypatch, small, bundle, match):
+    monkeypatch.setattr(J, "SMALL_BYTES", small)
+    monkeypatch.setattr(J, "BUNDLE_BYTES", bundle)
+    menus = spark.range(60).selectExpr(
+        "id", "date_add(date'2024-01-01', int(id % 3)) AS date", "concat('soup ', id % 50) AS menu_raw", "if(id % 11 = 0, null, concat('r', id % 2)) AS restaurant_name",
+        "if(id % 7 = 0, null, timestamp'2024-01-01 22:00:00' + make_interval(0, 0, 0, 0, 0, int(id * 37 % 300))) AS timestamp",
+    )
+    menus = menus.union(menus.where("id < 5"))
+    reviews = spark.range(40).selectExpr(
+        "id", "id % 5 AS user_id", "id AS message_id", "if(id % 9 = 0, null, 'like') AS reaction_type",
+        "timestamp'2024-01-01 10:00:00' + make_interval(0, 0, 0, int(id % 4)) AS created_at", "concat('r', id % 3) AS restaurant_name",
+    )
+    rows = J.menus_with_reviews(menus, reviews, match_restaurant=match).collect()
+    stamps = [r.timestamp for r in rows]
+    assert stamps == sorted((s for s in stamps if s), reverse=True) + [None] * stamps.count(None)
+    expected = Counter(
+        (*m, *r) for m in menus.collect() for r in reviews.collect()
+        if r.reaction_type and r.created_at.date() == m.date and (not match or r.restaurant_name == m.restaurant_name)
+    )
+    own = ["menu_id", "date", "menu_raw", "menu_restaurant_name", "timestamp", "review_id", "user_id", "message_id", "reaction_type", "created_at", "review_restaurant_name"]
+    assert Counter(tuple(r[c] for c in own) for r in rows) == expected
+
+
 def _one(spark, column):
     return spark.range(1).select(column.alias("v")).first()["v"]
 

@@ -34,6 +34,13 @@ def test_no_python_and_no_cartesian_product(spark, job):
         assert bad not in plan
 
 
+@pytest.mark.parametrize("job", [MR.menus_with_reviews])
+def test_pairs_of_menus_and_reviews_are_never_sent_or_sorted(spark, job):
+    plan = plan_of(job(spark, data_dir("sf0.001")))
+    tree = plan[: plan.index("\n\n")]
+    assert "Generate" in tree and tree.index("Generate") < min(tree.index("Exchange"), tree.index("Sort"), tree.index("Join"))
+
+
 def test_top_words_limit_each_group_before_the_shuffle(spark):
     plan = plan_of(M.top_words_per_restaurant(spark, data_dir("sf0.001")))
     assert plan.count("WindowGroupLimit") >= 2
