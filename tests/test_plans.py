@@ -34,7 +34,7 @@ def test_no_python_and_no_cartesian_product(spark, job):
         assert bad not in plan
 
 
-@pytest.mark.parametrize("job", [MR.menus_with_reviews])
+@pytest.mark.parametrize("job", [MR.menus_with_reviews, MR.menus_with_reviews_by_restaurant])
 def test_pairs_of_menus_and_reviews_are_never_sent_or_sorted(spark, job):
     plan = plan_of(job(spark, data_dir("sf0.001")))
     tree = plan[: plan.index("\n\n")]
