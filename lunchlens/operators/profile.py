@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PARTS = 200  # of a review history whose versions are counted; it packs so well that parts sized by bytes hold too many rows
+
 
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: its type, the table's row count and the column's non-NULL count.
@@ -33,17 +35,19 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 def version_counts(reviews: DataFrame) -> DataFrame:
     """Per non-NULL id: versions, distinct stamps, first and last stamp, distinct reactions.
 
-    Copies are counted first, so that the distinct counts see each version once.
+    Rows are sent once, by id. Versions are first counted per stamp, so each stamp is met once after that; two
+    distinct counts side by side would hold every version three times.
     """
-    versions = reviews.where(F.col("id").isNotNull()).groupBy("id", "created_at", "reaction_type")
+    stamps = reviews.where(F.col("id").isNotNull()).select("id", "created_at", "reaction_type").repartition(PARTS, "id").groupBy("id", "created_at")
+    reactions = F.array_distinct(F.flatten(F.collect_set("_reactions")))
     return (
-        versions.agg(F.count(F.lit(1)).alias("_copies"))
+        stamps.agg(F.count(F.lit(1)).alias("_copies"), F.sort_array(F.collect_set("reaction_type")).alias("_reactions"))
         .groupBy("id")
         .agg(
             F.sum("_copies").alias("versions"),
-            F.count_distinct("created_at").alias("distinct_stamps"),
+            F.count("created_at").alias("distinct_stamps"),
             F.min("created_at").alias("first_created_at"),
             F.max("created_at").alias("last_created_at"),
-            F.count_distinct("reaction_type").alias("distinct_reactions"),
+            F.size(reactions).cast("bigint").alias("distinct_reactions"),
         )
     )

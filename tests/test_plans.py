@@ -41,6 +41,12 @@ def test_pairs_of_menus_and_reviews_are_never_sent_or_sorted(spark, job):
     assert "Generate" in tree and tree.index("Generate") < min(tree.index("Exchange"), tree.index("Sort"), tree.index("Join"))
 
 
+def test_version_counts_send_each_review_once(spark):
+    plan = plan_of(R.review_version_counts(spark, data_dir("sf0.001")))
+    tree = plan[: plan.index("\n\n")]
+    assert tree.count("Exchange") == 1 and "Expand" not in tree
+
+
 def test_top_words_limit_each_group_before_the_shuffle(spark):
     plan = plan_of(M.top_words_per_restaurant(spark, data_dir("sf0.001")))
     assert plan.count("WindowGroupLimit") >= 2
