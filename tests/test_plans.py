@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from lunchlens.operators.menu_reviews import _small_bundles
 from lunchlens.plans import menu_reviews as MR
 from lunchlens.plans import menus as M
 from lunchlens.plans import reviews as R
@@ -41,6 +42,13 @@ def test_pairs_of_menus_and_reviews_are_never_sent_or_sorted(spark, job):
     assert "Generate" in tree and tree.index("Generate") < min(tree.index("Exchange"), tree.index("Sort"), tree.index("Join"))
 
 
+def test_all_menus_of_a_day_share_one_copy_of_its_reviews(spark):
+    rows = [("2024-01-02", f"r{i}", "soup " * 5000) for i in range(60)]
+    menus = spark.createDataFrame(rows, "_day string, _name string, text string").selectExpr("_day", "_name", "struct(text AS menu_raw) AS menu")
+    counts = menus.selectExpr("_name", "10L AS _reviews")
+    assert _small_bundles(menus, counts, "_day", ["_name"]).count() == 1
+
+
 def test_version_counts_send_each_review_once(spark):
     plan = plan_of(R.review_version_counts(spark, data_dir("sf0.001")))
     tree = plan[: plan.index("\n\n")]
