@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +12,6 @@ from lunchlens.llm.text import ascii_lower
 from lunchlens.sources.storage import new_run_dir
 from lunchlens.sources.tables import store_and_reload
 
-BAD = "is:bad"  # the item that marks a bad page's basket; tokens start with host: or path:
-SIGNS = 8  # hashes by which tokens of the same pages are known
-COMBINED = 10  # tokens of one page from which combinations are made
-
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -55,53 +50,60 @@ def tokens_of(host: Column, path: Column) -> Column:
 
 
 def mine_rules(pages: DataFrame, min_bad: int = 20, min_confidence: float = 0.5) -> DataFrame:
-    """Tokens that mark bad pages, and combinations of other tokens that do, mined with FP-growth.
+    """Tokens that mark bad pages, and all combinations of other tokens that do, of any length.
 
     ``pages`` has ``url`` and ``bad`` (boolean); rows missing either are left out. A rule's tokens
     occur together on at least ``min_bad`` bad pages, however many pages there are, and at least
     ``min_confidence`` of the pages that have the tokens are bad. A token that is a rule by itself is
     in no combination, as that would fit no further page; nor is a combination that holds a smaller one.
 
-    Tokens that lie on nearly the same pages, such as the words of a path template, tell the same: one stands for all.
-    Combinations are made of the ``COMBINED`` tokens of a page that are most often bad, which bounds their number;
-    each is then counted on all pages.
-
     Returns ``rule`` (its tokens, joined), ``tokens``, ``rarest`` (the one on the fewest pages) and ``confidence``.
     """
     folder = new_run_dir(pages.sparkSession, "url-rules")
     tokens = tokens_of(host_of(F.col("url")), path_of(F.col("url")))
-    known = pages.where("url IS NOT NULL AND bad IS NOT NULL").select(F.monotonically_increasing_id().alias("page"), "url", "bad", tokens.alias("tokens"))
+    known = pages.where("url IS NOT NULL AND bad IS NOT NULL").select(F.monotonically_increasing_id().alias("page"), "bad", tokens.alias("tokens"))
     known = store_and_reload(known, f"{folder}/pages")
-    token_rows = known.select("page", "url", "bad", F.explode("tokens").alias("token"))
-    signs = [F.min(F.xxhash64(F.lit(k), "url")).alias(f"sign_{k}") for k in range(SIGNS)]
-    counts = token_rows.groupBy("token").agg(F.count_if("bad").alias("n_bad"), F.count(F.lit(1)).alias("n"), *signs).where(F.col("n_bad") >= min_bad)
+    token_rows = known.select("page", "bad", F.explode("tokens").alias("token"))
+    counts = token_rows.groupBy("token").agg(F.count_if("bad").alias("n_bad"), F.count(F.lit(1)).alias("n")).where(F.col("n_bad") >= min_bad)
     counts = store_and_reload(counts.withColumn("confidence", F.col("n_bad") / F.col("n")), f"{folder}/tokens")
     alone = F.col("confidence") >= min_confidence
     rules = counts.where(alone).select(F.col("token").alias("rule"), F.array("token").alias("tokens"), F.col("token").alias("rarest"), "confidence")
 
     # tokens that are rarer on bad pages can't be part of a rule
-    best = F.max(F.struct("confidence", "token", "n"))
-    mixed = counts.where(~alone).groupBy(*(f"sign_{k}" for k in range(SIGNS))).agg(best.alias("t")).select("t.*")
-    mixed = store_and_reload(mixed, f"{folder}/mixed")
-    baskets = token_rows.join(mixed, "token").groupBy("page", "bad").agg(F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False).alias("items"))
-    items = F.slice("items.token", 1, COMBINED)
-    baskets = baskets.select(F.when(F.col("bad"), F.array_append(items, F.lit(BAD))).otherwise(items).alias("items"))
-    baskets = store_and_reload(baskets, f"{folder}/baskets")
-    n = baskets.count()
-    if n < min_bad:
-        return rules
-    # half a page less, so that rounding doesn't ask for one more
-    model = FPGrowth(itemsCol="items", minSupport=(min_bad - 0.5) / n, minConfidence=min_confidence).fit(baskets)
-    mined = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(F.sort_array("antecedent").alias("tokens"))
-    mined = store_and_reload(mined.withColumn("rule", F.array_join("tokens", " ")), f"{folder}/mined")
-    smaller = F.transform("tokens", lambda t: F.array_join(F.array_remove("tokens", t), " "))
-    longer = mined.select("rule", F.explode(smaller).alias("part")).join(mined.select(F.col("rule").alias("part")), "part", "left_semi")
-    least = mined.join(longer.select("rule"), "rule", "left_anti").select("rule", "tokens", F.explode("tokens").alias("token"))
-    rarest = F.min(F.struct("n", "token"))["token"].alias("rarest")
-    least = store_and_reload(least.join(mixed, "token").groupBy("rule", "tokens").agg(rarest), f"{folder}/least")
-    counted = _meet(known.select("bad", "tokens"), least).groupBy("rule", "rule_tokens", "rarest").agg(F.count_if("bad").alias("n_bad"), F.count(F.lit(1)).alias("n"))
-    counted = counted.withColumn("confidence", F.col("n_bad") / F.col("n")).where((F.col("n_bad") >= min_bad) & (F.col("confidence") >= min_confidence))
-    return rules.unionByName(counted.select("rule", F.col("rule_tokens").alias("tokens"), "rarest", "confidence"))
+    items = F.sort_array(F.collect_list(F.struct("n", "token")))["token"].alias("rest")
+    baskets = token_rows.join(counts.where(~alone), "token").groupBy("page", "bad").agg(items).select("bad", "rest")
+    return rules.unionByName(_combinations(baskets, known.where("NOT bad").count(), min_bad, min_confidence, folder))
+
+
+def _combinations(baskets: DataFrame, n_good: int, min_bad: int, min_confidence: float, folder: str) -> DataFrame:
+    """The smallest combinations of tokens that are rules, where no single one is.
+
+    ``baskets`` has ``bad`` and the tokens of a page in ``rest``, rarest first. Combinations grow by one token
+    at a time. One grows on only if it may still become part of a rule: its last token has to rule out a good page,
+    and if all other tokens that do so came along, no more good pages may be left than a rule can have.
+    """
+    spark = baskets.sparkSession
+    mined = spark.createDataFrame([], "tokens array<string>, confidence double")
+    held = store_and_reload(baskets.select("bad", F.array().cast("array<string>").alias("tokens"), F.lit(n_good).cast("long").alias("good"), "rest"), f"{folder}/held-0")
+    size = 0
+    while not held.isEmpty():
+        size += 1
+        longer = F.transform("rest", lambda t, i: F.struct(t.alias("token"), F.slice("rest", i + 2, F.size("rest")).alias("rest")))
+        grown = held.select("bad", "tokens", "good", F.explode(longer).alias("next")).select("bad", "tokens", "good", "next.*")
+        counts = grown.groupBy("tokens", "token", "good").agg(F.count_if("bad").alias("n_bad"), F.count_if(~F.col("bad")).alias("left")).where(F.col("n_bad") >= min_bad)
+        counts = store_and_reload(counts.withColumn("confidence", F.col("n_bad") / (F.col("n_bad") + F.col("left"))), f"{folder}/counts-{size}")
+        is_rule = F.col("confidence") >= min_confidence
+        mined = mined.unionByName(counts.where(is_rule).select(F.array_append("tokens", F.col("token")).alias("tokens"), "confidence"))
+        useful = counts.where(~is_rule & (F.col("left") < F.col("good")))
+        least = F.col("left") - (F.col("ruled_out") - (F.col("good") - F.col("left")))
+        useful = useful.join(useful.groupBy("tokens").agg(F.sum(F.col("good") - F.col("left")).alias("ruled_out")), "tokens")
+        useful = useful.where(F.col("n_bad") >= min_confidence * (F.col("n_bad") + F.greatest(least, F.lit(0)))).select("tokens", "token", "left")
+        held = grown.where(F.size("rest") > 0).join(useful, ["tokens", "token"])
+        held = store_and_reload(held.select("bad", F.array_append("tokens", F.col("token")).alias("tokens"), F.col("left").alias("good"), "rest"), f"{folder}/held-{size}")
+    mined = mined.select(F.array_join(F.sort_array("tokens"), " ").alias("rule"), F.sort_array("tokens").alias("tokens"), F.col("tokens")[0].alias("rarest"), "confidence")
+    mined = store_and_reload(mined, f"{folder}/mined")
+    larger = _meet(mined.select(F.col("rule").alias("larger"), "tokens"), mined).where("rule != larger")
+    return mined.join(larger.select(F.col("larger").alias("rule")), "rule", "left_anti")
 
 
 def _meet(pages: DataFrame, rules: DataFrame) -> DataFrame:

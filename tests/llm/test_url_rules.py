@@ -62,6 +62,24 @@ def test_verdicts_equal_a_search_of_all_combinations(spark):
     assert verdicts(spark, pages, urls) == ["block" if any(r <= tokens(u) for r in rules) else "allow" for u in urls]
 
 
+def test_combinations_are_found_among_many_more_telling_tokens(spark):
+    decoys = [f"d{chr(97 + i)}" for i in range(12)]
+    pages = []
+    for i in range(30):  # only "red" with "blue" tells; each decoy is more often on bad pages than these are
+        pages.append((f"http://s{i}.net/{'/'.join(decoys)}/red/blue", True))
+    pages += [(f"http://t{i}.net/{d}", False) for d in decoys for i in range(40)]
+    pages += [(f"http://u{i}.net/{'/'.join(decoys)}", False) for i in range(35)]
+    pages += [(f"http://v{i}.net/{colour}", False) for colour in ("red", "blue") for i in range(90)]
+    assert verdicts(spark, pages, ["http://new.org/red/blue", "http://new.org/red", "http://new.org/blue"]) == ["block", "allow", "allow"]
+
+
+def test_every_word_of_a_template_can_take_part_in_a_rule(spark):
+    pages = [(f"http://s{i}.net/shop/item/{'red' if i % 3 else 'green'}", i % 3 > 0) for i in range(90)]
+    pages += [(f"http://t{i}.net/red", False) for i in range(90)]
+    pages += [(f"http://u{i}.net/shop/item", False) for i in range(90)]
+    assert verdicts(spark, pages, ["http://new.org/shop/red", "http://new.org/item/red", "http://new.org/red"]) == ["block", "block", "allow"]
+
+
 def test_other_columns_and_odd_rows(spark):
     rules = mine_rules(spark.createDataFrame([(None, True), ("http://a.fi/x", None)], "url string, bad boolean"))
     names = ["url", "matched_url", "token", "tokens", "own", "path", "rarest", "confidence"]
