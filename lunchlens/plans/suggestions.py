@@ -41,9 +41,12 @@ def suggest(opinions: DataFrame, folder: str, k: int = 10, features: int = 8) ->
     if tried is None:
         return opinions.sparkSession.createDataFrame([], "user_id long, rank int, restaurant_name string, score double")
     model = ALS(userCol="user", itemCol="item", ratingCol="opinion", rank=features, maxIter=10, regParam=0.05, seed=1).fit(known)
-    offered = model.recommendForAllUsers(tried + k).select("user", F.explode("recommendations").alias("r"))
-    new = offered.select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")).join(known, ["user", "item"], "left_anti")
-    named = new.join(places.withColumnRenamed("number", "item"), "item")
+    offered = model.recommendForAllUsers(tried + k).join(known.groupBy("user").agg(F.collect_set("item").alias("tried")), "user")
+    new = offered.select("user", F.filter("recommendations", lambda r: ~F.array_contains("tried", r["item"])).alias("new"))
+    # those that equal the last of the best stay too, as names decide between them
+    new = new.withColumn("last", F.get(F.sort_array("new.rating", asc=False), F.lit(k - 1)))
+    new = new.select("user", "last", F.explode("new").alias("r")).where("last IS NULL OR r.rating >= last")
+    named = new.select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")).join(places.withColumnRenamed("number", "item"), "item")
     best = Window.partitionBy("user").orderBy(F.desc("score"), "restaurant_name")
     named = named.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return named.join(users.withColumnRenamed("number", "user"), "user").select("user_id", "rank", "restaurant_name", "score")

@@ -11,6 +11,7 @@ from lunchlens.operators.menu_reviews import _small_bundles
 from lunchlens.plans import menu_reviews as MR
 from lunchlens.plans import menus as M
 from lunchlens.plans import reviews as R
+from lunchlens.plans.suggestions import suggest
 from tests.conftest import data_dir
 
 JOBS = [
@@ -49,6 +50,11 @@ def test_all_menus_of_a_day_share_one_copy_of_its_reviews(spark):
     assert _small_bundles(menus, counts, "_day", ["_name"]).count() == 1
 
 
+def test_offers_stay_together_until_those_a_user_has_tried_are_gone(spark, scratch_dir):
+    opinions = spark.createDataFrame([(u, f"r{(u + i) % 9}", 1.0) for u in range(9) for i in range(4)], "user_id long, restaurant_name string, opinion double")
+    assert "LeftAnti" not in plan_of(suggest(opinions, scratch_dir))
+
+
 def test_version_counts_send_each_review_once(spark):
     plan = plan_of(R.review_version_counts(spark, data_dir("sf0.001")))
     tree = plan[: plan.index("\n\n")]
